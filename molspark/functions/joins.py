@@ -1,0 +1,22 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                salt_cols: list[str] | None = None, salts: int = 32) -> DataFrame:
+    """Join ``left`` (possibly skewed on ``on``) to ``right`` (at most one row per key).
+
+    Each left row gets a deterministic salt from a hash of ``salt_cols`` (so a
+    recomputed task salts it the same way); each right row is repeated once per
+    salt value.  A hot key is thereby split over ``salts`` tasks, at the cost of
+    ``salts`` copies of the small per-key side.
+    """
+    cols = salt_cols or left.columns
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cols]), F.lit(salts)).cast("int")
+    lft = left.withColumn("__salt", salt)
+    rgt = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lft.join(rgt, [*on, "__salt"], how).drop("__salt")

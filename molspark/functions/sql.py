@@ -38,3 +38,37 @@ def count_map(arr: str) -> str:
         f"map_from_entries(transform({count_entries(arr)}, "
         "e -> named_struct('k', e.k, 'v', cast(e.c AS double))))"
     )
+
+
+def keep_where(df, condition):
+    """Rows of ``df`` where ``condition`` holds, filtered where the condition is computed.
+
+    A plain ``where`` on a computed column is pushed below the projection that
+    computes it, substituting the (possibly very large) expression into the
+    filter; over a chain of stages that copies each stage's expression many
+    times.  Exploding a zero- or one-element array is a generator the filter is
+    not pushed through, so every stage is still evaluated once per row.
+    """
+    from pyspark.sql import functions as F
+
+    names = df.columns
+    packed = F.when(condition, F.array(F.struct(*[F.col(f"`{c}`") for c in names])))
+    return df.select(F.explode(packed).alias("__ms_row")).select(
+        *[F.col("__ms_row").getField(c).alias(c) for c in names]
+    )
+
+
+def barrier(df):
+    """``df`` unchanged, behind a generator that filters are never pushed through.
+
+    Used after expensive per-row stages: an inferred or user filter on their
+    output then runs on the computed column instead of recomputing the stage
+    inside the filter.
+    """
+    from pyspark.sql import functions as F
+
+    names = df.columns
+    packed = F.array(F.struct(*[F.col(f"`{c}`") for c in names]))
+    return df.select(F.explode(packed).alias("__ms_row")).select(
+        *[F.col("__ms_row").getField(c).alias(c) for c in names]
+    )

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.sql import bind, count_entries, count_map
+from molspark.functions.sql import barrier, bind, count_entries, count_map
 
 V = "__ms_v"  # graph view column
 ELEMENT_SYMBOL = "ELEMENT_SYMBOL"
@@ -115,6 +115,7 @@ def view_expr(mol: str = "mol") -> str:
         f"named_struct('n', size({mol}.atoms), 'adj', adj_, "
         f"'el', transform({mol}.atoms, a -> a.element), 'inv', {inv}, "
         f"'h', transform({mol}.atoms, a -> a.h_count), 'chg', transform({mol}.atoms, a -> a.charge), "
+        f"'iso', transform({mol}.atoms, a -> a.isotope), "
         f"'ring', transform({mol}.atoms, a -> a.in_ring), "
         f"'bring', transform({mol}.bonds, b -> b.in_ring))"
     )
@@ -377,9 +378,10 @@ def key_ring_max(keys: list[tuple[int, str, str, int]]) -> int:
 
 
 def key_bits_expr(counts: str, key_literal: str) -> str:
-    return (
-        f"array_sort(transform(filter({key_literal}, k -> coalesce({counts}[k.key], 0) >= k.min_count), "
-        "k -> k.bit))"
+    return bind(
+        counts,
+        "kc_",
+        f"array_sort(transform(filter({key_literal}, k -> coalesce(kc_[k.key], 0) >= k.min_count), k -> k.bit))",
     )
 
 
@@ -468,7 +470,7 @@ def with_descriptors(
         if d.max_atoms is not None:
             cond += f" AND {V}.n <= {int(d.max_atoms)}"
         exprs.append(F.expr(f"CASE WHEN {cond} THEN {e} END").alias(d.name))
-    return out.select("*", *exprs).drop(*work)
+    return barrier(out.select("*", *exprs).drop(*work))
 
 
 def descriptor_column_types(d: Descriptor) -> str:

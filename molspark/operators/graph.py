@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molspark.functions.sql import bind, nonempty_sequence
+from molspark.functions.sql import barrier, bind, nonempty_sequence
 
 P = "__ms_"  # prefix of the working columns this module adds and drops
 
@@ -363,17 +363,19 @@ def _stage_aromatic(df: DataFrame, aromatize: bool) -> DataFrame:
     return df.withColumn(P + "aro", F.expr(aro))
 
 
-def _stage_mol(df: DataFrame) -> DataFrame:
+def _stage_mol(df: DataFrame, out_col: str = "mol") -> DataFrame:
     G, ADJ, RING, ARO, HC = P + "heavy", P + "adj", P + "ring", P + "aro", P + "hc"
-    mol = (
-        f"CASE WHEN {G} IS NOT NULL THEN named_struct("
+    body = (
+        f"named_struct("
         f"'atoms', transform({G}.atoms, (a, i) -> named_struct('idx', i + 1, 'element', a.el, "
-        f"'charge', a.chg, 'isotope', a.iso, 'h_count', {HC}[i], "
-        f"'in_ring', exists({ADJ}[i], e -> {RING}[e.bi]))), "
+        f"'charge', a.chg, 'isotope', a.iso, 'h_count', hc_[i], "
+        f"'in_ring', exists({ADJ}[i], e -> ring_[e.bi]))), "
         f"'bonds', transform({G}.bonds, (b, j) -> named_struct('a1', b.a1, 'a2', b.a2, "
-        f"'bond_type', b.t, 'aromatic', {ARO}[j], 'in_ring', {RING}[j]))) END"
+        f"'bond_type', b.t, 'aromatic', aro_[j], 'in_ring', ring_[j])))"
     )
-    return df.withColumn("mol", F.expr(mol).cast(MOL_TYPE))
+    # stage columns are bound outside the lambdas so each is evaluated once per row
+    mol = f"CASE WHEN {G} IS NOT NULL THEN " + bind(HC, "hc_", bind(ARO, "aro_", bind(RING, "ring_", body))) + " END"
+    return df.withColumn(out_col, F.expr(mol).cast(MOL_TYPE))
 
 
 def with_molecule(
@@ -381,6 +383,7 @@ def with_molecule(
     col: str = "mol_file",
     aromatize: bool = True,
     reason_col: str | None = "mol_reason",
+    out_col: str = "mol",
 ) -> DataFrame:
     """Append ``mol`` (and ``reason_col`` unless None) read from the first element of ``col``.
 
@@ -395,10 +398,10 @@ def with_molecule(
     out = _stage_hydrogens(out)
     out = _stage_rings(out)
     out = _stage_aromatic(out, aromatize)
-    out = _stage_mol(out)
+    out = _stage_mol(out, out_col)
     if reason_col:
         out = out.withColumn(reason_col, F.col(P + "reason"))
-    return out.drop(*[c for c in out.columns if c.startswith(P)])
+    return barrier(out.drop(*[c for c in out.columns if c.startswith(P)]))
 
 
 def with_reason(df: DataFrame, col: str = "mol_file", reason_col: str = "mol_reason") -> DataFrame:
@@ -413,12 +416,12 @@ def with_reason(df: DataFrame, col: str = "mol_file", reason_col: str = "mol_rea
 
 def atoms(df: DataFrame, *keys: str) -> DataFrame:
     """Long form of ``mol.atoms``: ``keys`` then one row per heavy atom."""
-    return df.where(F.col("mol").isNotNull()).select(*keys, F.inline("mol.atoms"))
+    return df.select(*keys, F.inline("mol.atoms"))
 
 
 def bonds(df: DataFrame, *keys: str) -> DataFrame:
     """Long form of ``mol.bonds``: ``keys`` then one row per bond."""
-    return df.where(F.col("mol").isNotNull()).select(*keys, F.inline("mol.bonds"))
+    return df.select(*keys, F.inline("mol.bonds"))
 
 
 def readable(mol: Column | str = "mol") -> Column:
