@@ -123,7 +123,7 @@ def view_expr(mol: str = "mol") -> str:
 
 
 def with_view(df: DataFrame, mol: str = "mol") -> DataFrame:
-    return df.withColumn(V, F.expr(view_expr(mol)))
+    return barrier(df.withColumn(V, F.expr(view_expr(mol))))
 
 
 def _labels(atom_label: str | None) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molspark.functions.joins import salted_join
-from molspark.functions.sql import keep_where
+from molspark.functions.sql import barrier, keep_where
 from molspark.operators.descriptors import V, with_descriptors, with_view
 from molspark.operators.graph import with_molecule, with_reason
 from molspark.operators.structure import framework_key_expr, framework_mask_expr, molecule_key_expr
@@ -129,7 +129,7 @@ def descriptor_diff(spark: SparkSession, folder: str) -> DataFrame:
 def structure_keys(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
     """Current readable molecules with a structure identity key."""
     df = with_view(current_molecules(spark, folder, *extra))
-    return df.select("mol_id", *extra, F.expr(molecule_key_expr()).alias("structure"))
+    return barrier(df.select("mol_id", *extra, F.expr(molecule_key_expr()).alias("structure")))
 
 
 def _groups(keyed: DataFrame, key: str, *extra: str) -> DataFrame:
@@ -171,5 +171,5 @@ def scaffold_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("size(filter(__alive, x -> x))").cast("int").alias("scaffold_atoms"),
         F.expr(framework_key_expr("__alive")).alias("framework"),
     )
-    keyed = keep_where(keyed, F.col("scaffold_atoms") > 0)
+    keyed = barrier(keep_where(keyed, F.col("scaffold_atoms") > 0))
     return _groups(keyed, "framework", "scaffold_atoms")
