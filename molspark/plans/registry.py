@@ -173,3 +173,39 @@ def scaffold_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
     keyed = barrier(keep_where(keyed, F.col("scaffold_atoms") > 0))
     return _groups(keyed, "framework", "scaffold_atoms")
+
+
+# Reference SQL (DuckDB dialect) over the registry tables registered as views.
+LATEST_COMPOUNDS_SQL = """
+SELECT mol_id, mol_file, name, source_id, batch_id, registered_at, loaded_at, amount_mg, props, vendor_ref
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY mol_id ORDER BY loaded_at DESC, batch_id DESC) AS rn
+  FROM compounds
+) WHERE rn = 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT mol_id, batch_id, any_value(loaded_at) AS loaded_at, count(*) AS copies
+FROM compounds
+GROUP BY mol_id, mol_file, name, source_id, batch_id, registered_at, loaded_at, amount_mg, props, vendor_ref
+HAVING count(*) >= 2
+"""
+
+COMPOUND_HISTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT mol_id, batch_id, loaded_at,
+         CASE WHEN mol_file IS NULL OR len(mol_file) = 0 OR mol_file[1] IS NULL THEN 'none'
+              ELSE 't:' || sha256(mol_file[1]) END AS k
+  FROM compounds
+), s AS (
+  SELECT *, lag(k) OVER (PARTITION BY mol_id ORDER BY loaded_at, batch_id) AS prev FROM d
+), v AS (
+  SELECT mol_id, batch_id, loaded_at FROM s WHERE prev IS NULL OR prev <> k
+)
+SELECT mol_id,
+       CAST(row_number() OVER (PARTITION BY mol_id ORDER BY loaded_at, batch_id) AS INTEGER) AS version,
+       batch_id, loaded_at AS valid_from,
+       lead(loaded_at) OVER (PARTITION BY mol_id ORDER BY loaded_at, batch_id) AS valid_to,
+       lead(loaded_at) OVER (PARTITION BY mol_id ORDER BY loaded_at, batch_id) IS NULL AS is_current
+FROM v
+"""
