@@ -88,11 +88,11 @@ def pubchem_bit_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Current readable molecules setting each key bit; every bit of the table appears."""
     keys = substructure_keys(spark, folder)
     mols = with_descriptors(current_molecules(spark, folder), [PUBCHEM], keys=keys)
-    stats = mols.select(F.count("*").alias("n"))
+    n = mols.count()
     per_bit = mols.select(F.explode("PubChem").alias("bit")).groupBy("bit").agg(F.count("*").alias("molecules"))
     # the key table was size-checked when it was read, so it may be broadcast
     bits = F.broadcast(table(spark, folder, "substructure_keys").select("bit"))
-    out = bits.join(per_bit, "bit", "left").crossJoin(F.broadcast(stats))
+    out = bits.join(per_bit, "bit", "left").withColumn("n", F.lit(n))
     return out.select(
         "bit",
         F.coalesce("molecules", F.lit(0)).cast("long").alias("molecules"),

@@ -28,8 +28,9 @@ def dfs8_long(spark: SparkSession, folder: str) -> DataFrame:
     return current_dfs8(spark, folder).select("mol_id", F.explode("DFS8").alias("feature", "count"))
 
 
-def _molecule_count(spark: SparkSession, folder: str) -> DataFrame:
-    return current_molecules(spark, folder).select(F.count("*").alias("n_mol"))
+def _molecule_count(spark: SparkSession, folder: str) -> int:
+    """Number of current readable molecules (one small job; the result is a scalar)."""
+    return current_molecules(spark, folder).count()
 
 
 def top_paths(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -142,7 +143,7 @@ def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     long = dfs8_long(spark, folder)
     df_ = long.groupBy("feature").agg(F.count("*").alias("df"))
     n = _molecule_count(spark, folder)
-    joined = salted_join(long, df_, ["feature"], salt_cols=["mol_id"]).crossJoin(F.broadcast(n))
+    joined = salted_join(long, df_, ["feature"], salt_cols=["mol_id"]).withColumn("n_mol", F.lit(n))
     return joined.select(
         "mol_id", "feature", "count",
         (F.col("count") * F.log(F.col("n_mol") / F.col("df"))).alias("weight"),
@@ -157,7 +158,7 @@ def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("count").alias("total"),
     )
     n = _molecule_count(spark, folder)
-    return stats.crossJoin(F.broadcast(n)).select(
+    return stats.withColumn("n_mol", F.lit(n)).select(
         "feature", "molecules", "mean_present",
         F.coalesce("stddev_present", F.lit(0.0)).alias("stddev_present"),
         (F.col("total") / F.col("n_mol")).alias("mean_all"),
@@ -209,7 +210,7 @@ def approx_feature_frequency(spark: SparkSession, folder: str, min_share: float
     long = dfs8_long(spark, folder)
     n = _molecule_count(spark, folder)
     support = long.groupBy("feature").agg(F.count("*").alias("molecules_estimate"))
-    return support.crossJoin(F.broadcast(n)).where(
+    return support.withColumn("n_mol", F.lit(n)).where(
         F.col("molecules_estimate") >= F.lit(min_share) * F.col("n_mol")
     ).select("feature", "molecules_estimate")
 
