@@ -32,7 +32,7 @@ CHUNKS = re.compile(r"\s*[\S\x1c-\x1f]+|\s+").findall
 #: Characters that are split at once; longer texts are cut where a word ends.
 SLICE = 1_000_000
 #: New chunks after which each worker forgets those that it has not met since as many before.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Bytes up to which pieces are merged side by side.
 SHORT = 63
 
@@ -46,11 +46,10 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class BytePairs:
-    """Encoder and decoder for one vocabulary, whose 256 single bytes are all tokens."""
+    """Encoder for one vocabulary, whose 256 single bytes are all tokens."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.pairs = {
@@ -83,12 +82,6 @@ class BytePairs:
                 waiting, size = [], 0
         yield from self._packed(waiting)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        values = np.frombuffer(ids, "<u4")
-        parts = (values[i : i + SLICE].tolist() for i in range(0, len(values), SLICE))
-        return b"".join(b"".join(map(self.tokens.__getitem__, part)) for part in parts)
-
     def _packed(self, texts: list[list[str]]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.before, self.known = self.known, {}
@@ -214,6 +207,13 @@ class BytePairs:
         return [t for t in token if t >= 0]
 
 
+def decode_packed(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    values = np.frombuffer(ids, "<u4")
+    parts = (values[i : i + SLICE].tolist() for i in range(0, len(values), SLICE))
+    return b"".join(b"".join(map(tokens.__getitem__, part)) for part in parts)
+
+
 def slices(text: str) -> Iterator[str]:
     """Parts of a text, cut only between a word and a space, where no match of the split pattern reaches across."""
     start = 0
@@ -253,9 +253,9 @@ def decoder(df: DataFrame, ranks_path: str):
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = _pairs(content.value, SPLIT)
+        tokens = {rank: token for token, rank in read_ranks(content.value).items()}
         for ids in batches:
-            yield pd.Series([None if x is None else pairs.decode(x) for x in ids], dtype=object)
+            yield pd.Series([None if x is None else decode_packed(x, tokens) for x in ids], dtype=object)
 
     return decode
 

@@ -34,8 +34,8 @@ CHUNKS = re.compile(r"▁*[^▁\n]+|\n|▁+").findall
 #: Characters whose chunks are held at once.
 BATCH = 1_000_000
 #: Chunks, and transducer states, that each worker remembers before it starts afresh.
-REMEMBERED = 800_000
-STATES = 400_000
+REMEMBERED = 250_000
+STATES = 250_000
 
 #: A place where a token may begin: the part read since, the token before it, and tokens emitted there less those at the end.
 Start = tuple[str, str, int]
