@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molspark.llm import byte_bpe, token_count
+from molspark.llm import byte_bpe, language, token_count
+from molspark.llm.near_duplicates import near_duplicates
 from molspark.sources.tables import table
 
 
@@ -41,3 +42,18 @@ def document_lengths(spark: SparkSession, folder: str, tokenizers: str | None =
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and the one document of each group to keep."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw a quarter of them, on which it can be judged."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.train(documents.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), language.predicted(documents, model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
