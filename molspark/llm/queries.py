@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molspark.llm import byte_bpe, language, token_count
+from molspark.llm.decontaminate import find_leaks
 from molspark.llm.near_duplicates import near_duplicates
 from molspark.sources.tables import table
 
@@ -57,3 +58,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", held_out.alias("held_out"), language.predicted(documents, model, F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds an item of the benchmark, with the item and how much of it is there."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
