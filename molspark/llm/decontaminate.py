@@ -94,9 +94,9 @@ def summed(documents: DataFrame, partial: Callable[[Iterable[np.ndarray]], np.nd
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (items.value.columns(words(text)) for batch in batches for text in batch.column("text").to_pylist())
         total = partial(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(float).tobytes()], pa.binary())], ["total"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
 
-    return documents.select("text").mapInArrow(task, "total binary").rdd.map(lambda row: np.frombuffer(row.total)).treeReduce(np.add)
+    return documents.select("text").mapInArrow(task, "total binary").rdd.map(lambda row: np.frombuffer(row.total, np.float32)).treeReduce(np.add, depth=4)
 
 
 def longest_common_subsequence(item: list[int], text: list[int]) -> int:

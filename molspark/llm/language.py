@@ -41,7 +41,8 @@ def presence(text: str) -> np.ndarray:
 
 def normalized(rows: list[np.ndarray]) -> np.ndarray:
     found = np.stack(rows).astype(np.float32)
-    return found / np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+    found /= np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
+    return found
 
 
 @dataclass
@@ -85,7 +86,7 @@ def packed_presence(texts: pd.Series) -> pd.Series:
     return pd.Series([np.packbits(presence(text)).tobytes() for text in texts], dtype=object)
 
 
-def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 400) -> LanguageModel:
+def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 250) -> LanguageModel:
     """Learns from at most `per_language` texts of each language, picked by a hash of their ids.
 
     Rows without an id, text or language are left out. Only these texts' presence vectors, of 4 kB each, go to the driver.
