@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from molspark.llm import byte_bpe, language, token_count
 from molspark.llm.decontaminate import find_leaks
 from molspark.llm.near_duplicates import near_duplicates
+from molspark.llm.vector_search import nearest_vectors
 from molspark.sources.tables import table
 
 
@@ -63,3 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds an item of the benchmark, with the item and how much of it is there."""
     return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, among all."""
+    return nearest_vectors(table(spark, folder, "embeddings"), is_query="vec_id % 20 = 0", k=20)
