@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from molspark.llm import byte_bpe, language, token_count
 from molspark.llm.decontaminate import find_leaks
+from molspark.llm.license_scan import find_licenses
 from molspark.llm.near_duplicates import near_duplicates
+from molspark.llm.page_text import main_text
+from molspark.llm.url_rules import judge_urls
 from molspark.llm.vector_search import nearest_vectors
 from molspark.sources.tables import table
 
@@ -69,3 +72,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one, among all."""
     return nearest_vectors(table(spark, folder, "embeddings"), is_query="vec_id % 20 = 0", k=20)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page's URL, by a short list of rules and by what can be mined from its verdicts."""
+    rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+    return judge_urls(table(spark, folder, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, and where it stands."""
+    return find_licenses(table(spark, folder, "documents"))
