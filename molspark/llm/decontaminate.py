@@ -180,9 +180,10 @@ def decompose(documents: DataFrame, items, rank: int) -> np.ndarray:
     # Items weigh as much as the corpus, so that the space keeps a direction for each, were it in one document only.
     scale = np.linalg.norm(product) / max(np.linalg.norm(own.T @ (own @ basis)), 1e-9)
     product += max(scale, 1.0) * own.T @ (own @ basis)
-    product += 1e-9 * np.linalg.norm(product) * basis
     core = basis.T @ product
-    return np.linalg.svd(product @ np.linalg.inv(np.linalg.cholesky((core + core.T) / 2)).T, full_matrices=False)[0]
+    values, axes = np.linalg.eigh((core + core.T) / 2)
+    kept = values > 1e-6 * values[-1]  # sums in single precision say nothing about smaller ones
+    return np.linalg.svd(product @ (axes[:, kept] / np.sqrt(values[kept])), full_matrices=False)[0]
 
 
 def find_leaks(

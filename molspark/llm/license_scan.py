@@ -97,11 +97,11 @@ class Index:
                 entry += 1
         spans = None
         for template, own in starts.items():
-            end = None
+            end = 0
             for start in sorted(set(own)):
-                if end is not None and start < end:
+                if end and start < end:
                     continue  # the alignment before has been here
-                matched, low, high = align(self.words[template], columns, start)
+                matched, low, high = align(self.words[template], columns, start, end)
                 if matched < least * len(self.words[template]):
                     continue
                 end = high + 1
@@ -122,29 +122,29 @@ def grams(words: np.ndarray) -> np.ndarray:
     return np.where(known, found, np.uint64(0))
 
 
-def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, start: int, least: int = 0) -> tuple[int, int, int]:
     """Most words matched in order within BAND words of the diagonal from `start`, and the first and last place of the match.
 
-    Among equal numbers of matches, the shortest stretch wins.
+    Words before place `least` are left out. Among equal numbers of matches, the shortest stretch wins, then the earliest.
     """
     none = (0, 0, -1)  # matches, minus the length of the stretch, its first place
     row = {}
     best = (0, 0, 0, 0)
     for i, word in enumerate(template.tolist()):
-        low = max(0, start + i - BAND)
+        low = max(least, start + i - BAND)
         now: dict[int, tuple[int, int, int]] = {}
         left = none
-        for j, other in enumerate(words[low : max(0, start + i + BAND + 1)].tolist(), low):
+        for j, other in enumerate(words[low : max(low, start + i + BAND + 1)].tolist(), low):
             # A state ends at or before place j; its length counts up to the last match.
             here = max(row.get(j, none), left)
             if word == other:
                 count, _, first = row.get(j - 1, none)
                 first = first if count else j
                 here = max(here, (count + 1, first - j, first))
-                best = max(best, (count + 1, first - j, first, j))
+                best = max(best, (count + 1, first - j, -j, first))
             left = now[j] = here
         row = now
-    return best[0], best[2], best[3]
+    return best[0], best[3], -best[2]
 
 
 def find_licenses(df: DataFrame, id: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
