@@ -223,5 +223,5 @@ def nearest_vectors(
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(meet, "query_id long, scores array<double>, ids array<long>")
     # One row for each query and leaf, of k neighbours at most; a query visits no more than the calibrated leaves.
     merged = near.groupBy("query_id").agg(F.flatten(F.collect_list(F.arrays_zip((F.transform("scores", lambda x: -x)).alias("away"), F.col("ids").alias("id")))).alias("found"))
-    ranked = merged.select("query_id", F.posexplode(F.slice(F.array_sort(F.array_distinct("found")), 1, k)).alias("rank", "near"))
+    ranked = merged.select("query_id", F.posexplode(F.slice(F.array_sort("found"), 1, k)).alias("rank", "near"))
     return ranked.select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("near.id").alias(id), (-F.col("near.away")).alias("score"))
