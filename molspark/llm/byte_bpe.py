@@ -231,20 +231,29 @@ def _pairs(content: bytes, pattern: str) -> BytePairs:
     return BytePairs(read_ranks(content), pattern)
 
 
-def encoder(df: DataFrame, ranks_path: str, pattern: str = SPLIT):
-    """A function from a text column to a column of packed ids.
+def encoder(df: DataFrame, ranks_path: str, pattern: str = SPLIT, decode: bool = False):
+    """A function from a text column to a column of packed ids or, with `decode`, of structs (ids, decoded).
 
     The driver reads the rank file and broadcasts it; a vocabulary file has a fixed size of about a megabyte.
     """
     content = _broadcast(df, ranks_path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[list[bytes]]:
         pairs = _pairs(content.value, pattern)
-        for texts in batches:
-            yield pd.Series(list(pairs.encode(texts)), dtype=object)
+        return (list(pairs.encode(texts)) for texts in batches)
+
+    @F.pandas_udf("binary")
+    def ids_only(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in encoded(batches):
+            yield pd.Series(ids, dtype=object)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokens = {rank: token for token, rank in _pairs(content.value, pattern).ranks.items()}
+        for ids in encoded(batches):
+            yield pd.DataFrame({"ids": ids, "decoded": [decode_packed(x, tokens) for x in ids]}, dtype=object)
 
-    return lambda text: encode(F.coalesce(text, F.lit("")))
+    return lambda text: (both if decode else ids_only)(F.coalesce(text, F.lit("")))
 
 
 def decoder(df: DataFrame, ranks_path: str):

@@ -25,15 +25,15 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> str:
 
 
 def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Encodes every document, decodes the ids, and gives a digest of both, by which two runs can be compared."""
+    """Encodes every document, decodes the ids in the same pass, and gives a digest of both, by which two runs can be compared."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(documents, ranks).drop("text")
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    encode = byte_bpe.encoder(documents, ranks, decode=True)
+    return documents.select("doc_id", encode(F.col("text")).alias("made")).select(
         "doc_id",
-        byte_bpe.n_tokens(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        byte_bpe.n_tokens(F.col("made.ids")).alias("n_tokens"),
+        F.sha2("made.ids", 256).alias("ids_sha256"),
+        F.sha2("made.decoded", 256).alias("decoded_sha256"),
     )
 
 
