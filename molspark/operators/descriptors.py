@@ -68,12 +68,14 @@ class Descriptor:
         if self.algorithm in ("ECFC", "ECFP", "DFS"):
             if self.atom_label not in (ELEMENT_SYMBOL, DAYLIGHT_INVARIANT_RING):
                 return f"unknown atom label {self.atom_label!r}"
-            if self.depth is None or self.depth < 0:
-                return "depth must be a non-negative integer"
-        if self.algorithm == "CATS2D" and (self.depth is None or self.depth < 0):
-            return "depth must be a non-negative integer"
+        if self.needs_depth() and self.depth is not None and self.depth < 0:
+            return "depth must not be negative"
         return None
 
+    def needs_depth(self) -> bool:
+        """Whether the descriptor is undefined, and so NULL, without a depth."""
+        return self.algorithm in ("ECFC", "ECFP", "DFS", "CATS2D")
+
 
 SPARSE = (
     Descriptor("ECFC4", "ECFC", DAYLIGHT_INVARIANT_RING, 2, "counts"),
@@ -418,6 +420,8 @@ def with_descriptors(
         problem = d.problem()
         if problem:
             raise ValueError(f"descriptor {d.name}: {problem}")
+    requested = descriptors
+    descriptors = [d for d in requested if d.depth is not None or not d.needs_depth()]
     out = with_view(df, mol)
     work: list[str] = [V]
     raw_cols: dict[tuple, str] = {}
@@ -444,9 +448,9 @@ def with_descriptors(
         rows = list(keys or [])
         key_lit = key_table_literal(rows)
         pdepth = key_path_depth(rows)
-        if any(d.algorithm == "DFS" and d.atom_label != DAYLIGHT_INVARIANT_RING and d.depth >= pdepth
-               for d in descriptors):
-            pdepth = max(d.depth for d in descriptors if d.algorithm == "DFS" and d.atom_label != DAYLIGHT_INVARIANT_RING)
+        # paths that another column needs anyway serve here too, but never those of more than 8 bonds
+        pdepth = max([pdepth, *(d.depth for d in descriptors if d.algorithm == "DFS"
+                                and d.atom_label != DAYLIGHT_INVARIANT_RING and d.depth <= 8)])
         paths = raw(("DFS", ELEMENT_SYMBOL, pdepth), path_keys_expr(ELEMENT_SYMBOL, pdepth))
         rings = raw(("rings", key_ring_max(rows)), ring_size_counts_expr(key_ring_max(rows)))
         counts_col = raw(("keycounts",), key_counts_expr(paths, rings))
@@ -470,7 +474,9 @@ def with_descriptors(
         if d.max_atoms is not None:
             cond += f" AND {V}.n <= {int(d.max_atoms)}"
         exprs.append(F.expr(f"CASE WHEN {cond} THEN {e} END").alias(d.name))
-    return barrier(out.select("*", *exprs).drop(*work))
+    made = dict(zip((d.name for d in descriptors), exprs))
+    columns = [made.get(d.name, F.lit(None).cast(descriptor_column_types(d)).alias(d.name)) for d in requested]
+    return barrier(out.select("*", *columns).drop(*work))
 
 
 def descriptor_column_types(d: Descriptor) -> str:

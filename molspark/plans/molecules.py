@@ -164,3 +164,8 @@ def substructure_search(spark: SparkSession, folder: str) -> DataFrame:
     df = with_view(readable_deliveries(spark, folder))
     out = df.select("mol_id", "batch_id", F.expr(amide_matches_expr()).alias("matches"))
     return keep_where(out, F.col("matches") > 0)
+
+
+def repartition_molecules(spark: SparkSession, folder: str, num_partitions: int = 200) -> DataFrame:
+    """The delivered rows, all of them and unchanged, spread evenly over partitions for costly work on each row."""
+    return spread(read_compounds(spark, folder), num_partitions)

@@ -7,8 +7,11 @@ import pytest
 from molfiles import GOLDEN, molfile
 from pyspark.sql import functions as F
 
+from molspark.functions.components import connected_components
+from molspark.operators.descriptors import Descriptor
 from molspark.plans import activities, featurize, molecules, registry, vocabulary
 from molspark.plans.featurize import append_descriptors, featurize as run_job, featurize_restart, merge_deliveries
+from molspark.plans.molecules import repartition_molecules
 from molspark.sources.io import check_paths
 
 TABLES = ("compounds", "activities", "targets")
@@ -153,3 +156,30 @@ def test_featurize_plan_has_one_shuffle_and_no_python(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_every_spelling_of_the_input_is_refused_as_output(spark):
+    for output in ("/data/../data/a.parquet", "/data//a.parquet", "file:/data/a.parquet", "file:///data/a.parquet/", "/data/a.parquet/x", "/data"):
+        with pytest.raises(ValueError):
+            check_paths("/data/a.parquet", output)
+    check_paths("/data/a.parquet", "/data/b.parquet")
+
+
+def test_components_of_long_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(1000, 1300)]
+    star = [(5, i) for i in range(2000, 2100)]
+    links = spark.createDataFrame([*chain, *star, (7, 7), (2050, 5)], "a long, b long")
+    found = {row.node: row.component for row in connected_components(links, "a", "b").collect()}
+    assert found == {**{i: 1000 for i in range(1000, 1301)}, 5: 5, **{i: 5 for i in range(2000, 2100)}}
+
+
+def test_repartitioned_rows_are_spread_evenly(spark, data_dir):
+    out = repartition_molecules(spark, f"{data_dir}/sf0.01", 10)
+    sizes = [row["count"] for row in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 1.1 * sum(sizes) / 10
+
+
+def test_a_missing_depth_gives_a_null_column(spark, data_dir):
+    compounds = spark.read.parquet(f"{data_dir}/sf0.001/compounds.parquet").limit(3)
+    out = append_descriptors(compounds, [Descriptor("NO_DEPTH", "ECFC"), Descriptor("PATHS", "DFS", depth=1)])
+    assert out.columns[-2:] == ["NO_DEPTH", "PATHS"] and out.where("NO_DEPTH IS NOT NULL").count() == 0
