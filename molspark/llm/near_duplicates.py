@@ -29,6 +29,8 @@ SHINGLE = 5
 ORDERS = 16
 #: Signature values in front of which each order starts, and those that candidates share at least.
 STEP, DEPTH = 8, 3
+#: Hash values of ids by which texts are picked before a shuffle: about 20 MB as a broadcast table, if all occur.
+BUCKETS = 1 << 20
 #: Share by which signatures may fall short of the similarity that is asked for: over three standard deviations.
 SLACK = 0.11
 FACTORS = (np.random.default_rng(7).integers(0, 2**31, ORDERS * STEP, dtype=np.uint32) * 2 + 1)[:, None]
@@ -148,8 +150,11 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", perce
     pairs = stored(candidates.distinct())
 
     members = pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct()
+    # Most texts have no candidate. Members' hashes keep them out of the shuffle; there are BUCKETS at most, so they can be broadcast.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS))
+    likely = texts.withColumn("bucket", bucket).join(F.broadcast(members.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
     sets = stored(
-        texts.join(members, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")).select("id", shingle_set("text").alias("set"))
+        likely.join(members, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")).select("id", shingle_set("text").alias("set"))
     )
     confirmed = (
         pairs.join(sets.select(F.col("id").alias("low"), F.col("set").alias("low_set")), "low")
