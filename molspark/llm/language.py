@@ -94,7 +94,8 @@ def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     known = labelled.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("id is not null and lang is not null and text is not null")
     picked = known.select("id", "lang").withColumn("place", place).where(F.col("place") <= per_language).drop("place").distinct()
-    rows = known.join(picked, ["id", "lang"], "left_semi").select("id", "lang", packed_presence("text").alias("found")).collect()
+    # The picked ids are as bounded as the model itself, so texts stay where they are.
+    rows = known.join(F.broadcast(picked), ["id", "lang"], "left_semi").select("id", "lang", packed_presence("text").alias("found")).collect()
     rows = sorted(rows, key=lambda row: (hash((row.id * 2654435761) % 2**32), row.id, row.lang, row.found))
     vectors = [np.unpackbits(np.frombuffer(row.found, np.uint8)).astype(bool) for row in rows]
     return fit(normalized(vectors) if rows else np.empty((0, BUCKETS)), [row.lang for row in rows])
