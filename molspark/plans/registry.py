@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molspark.functions.joins import salted_join
-from molspark.functions.sql import barrier, keep_where
-from molspark.operators.descriptors import V, with_descriptors, with_view
+from molspark.functions.store import stored
+from molspark.operators.descriptors import with_descriptors
 from molspark.operators.graph import with_molecule, with_reason
-from molspark.operators.structure import framework_key_expr, framework_mask_expr, molecule_key_expr
+from molspark.operators.structure import framework_key, molecule_key
 from molspark.plans.descriptor_tables import DFS8
 from molspark.plans.molecules import current_molecules
 from molspark.sources.tables import distinct_deliveries, latest_compounds, read_compounds, spread
@@ -127,16 +126,15 @@ def descriptor_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def structure_keys(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
-    """Current readable molecules with a structure identity key."""
-    df = with_view(current_molecules(spark, folder, *extra))
-    return barrier(df.select("mol_id", *extra, F.expr(molecule_key_expr()).alias("structure")))
+    """Current readable molecules with a structure identity key, computed once."""
+    return stored(current_molecules(spark, folder, *extra).select("mol_id", *extra, molecule_key().alias("structure")))
 
 
 def _groups(keyed: DataFrame, key: str, *extra: str) -> DataFrame:
-    """Attach the group's smallest mol_id and size; groups are combined map-side and
-    joined back with salting, since one structure may hold a large share of rows."""
+    """Attach the smallest mol_id and the size of each group. Groups are combined before the shuffle; rows are narrow, and
+    adaptive execution splits a group that holds a large share of them."""
     groups = keyed.groupBy(key).agg(F.min("mol_id").alias("group_id"), F.count("*").alias("group_size"))
-    return salted_join(keyed, groups, [key], salt_cols=["mol_id"]).select("mol_id", *extra, "group_id", "group_size")
+    return keyed.join(groups, key).select("mol_id", *extra, "group_id", "group_size")
 
 
 def duplicate_structures(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,14 +162,8 @@ def cross_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaffold_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Molecules grouped by ring framework (rings plus linkers, side chains removed)."""
-    df = with_view(current_molecules(spark, folder))
-    df = df.withColumn("__alive", F.expr(framework_mask_expr()))
-    keyed = df.select(
-        "mol_id",
-        F.expr("size(filter(__alive, x -> x))").cast("int").alias("scaffold_atoms"),
-        F.expr(framework_key_expr("__alive")).alias("framework"),
-    )
-    keyed = barrier(keep_where(keyed, F.col("scaffold_atoms") > 0))
+    keyed = stored(current_molecules(spark, folder).select("mol_id", framework_key().alias("found")))
+    keyed = keyed.select("mol_id", F.col("found.atoms").alias("scaffold_atoms"), F.col("found.key").alias("framework")).where("scaffold_atoms > 0")
     return _groups(keyed, "framework", "scaffold_atoms")
 
 
