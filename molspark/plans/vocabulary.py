@@ -3,20 +3,25 @@
 All queries start from the DFS8 maps of current readable molecules, exploded to
 (mol_id, feature, count).  Per-feature statistics are aggregations with
 map-side combining; a per-feature table joined back to the per-molecule rows
-goes through a salted join, because common paths (a single carbon) occur in
-nearly every molecule.
+is a plain join: common paths (a single carbon) occur in nearly every molecule,
+and adaptive execution splits the partitions that they fill.
 """
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molspark.functions.joins import salted_join
 from molspark.functions.sql import bind, keep_where
+from molspark.functions.store import stored
 from molspark.operators.descriptors import canonical_key, with_descriptors
+from molspark.operators.graph import with_molecule, with_reason
 from molspark.plans.descriptor_tables import CATS2D, DFS8, ECFC4, ECFC6
 from molspark.plans.molecules import current_molecules
+from molspark.sources.tables import latest_compounds, read_compounds, spread
 
 
 def current_dfs8(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
@@ -30,7 +35,8 @@ def dfs8_long(spark: SparkSession, folder: str) -> DataFrame:
 
 def _molecule_count(spark: SparkSession, folder: str) -> int:
     """Number of current readable molecules (one small job; the result is a scalar)."""
-    return current_molecules(spark, folder).count()
+    rows = latest_compounds(read_compounds(spark, folder).select("mol_id", "batch_id", "loaded_at", "mol_file"))
+    return with_reason(rows).where("mol_reason IS NULL").count()
 
 
 def top_paths(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -99,7 +105,7 @@ def sparse_matrix(spark: SparkSession, folder: str, min_molecules: int = 5) -> t
     rows = dense_index(mols.select("mol_id"), [F.col("mol_id")], "row_index")
     dictionary = feature_dictionary(spark, folder, min_molecules)
     cells = mols.select("mol_id", F.explode("DFS8").alias("feature", "value"))
-    cells = salted_join(cells, dictionary.select("feature", "col_index"), ["feature"], salt_cols=["mol_id"])
+    cells = cells.join(dictionary.select("feature", "col_index"), "feature")
     cells = cells.join(rows, "mol_id")
     return cells.select("row_index", "col_index", "mol_id", "value"), rows, dictionary
 
@@ -140,10 +146,10 @@ def folded_fingerprints(spark: SparkSession, folder: str, bins: int = 1024) -> D
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    long = dfs8_long(spark, folder)
+    long = stored(dfs8_long(spark, folder))
     df_ = long.groupBy("feature").agg(F.count("*").alias("df"))
     n = _molecule_count(spark, folder)
-    joined = salted_join(long, df_, ["feature"], salt_cols=["mol_id"]).withColumn("n_mol", F.lit(n))
+    joined = long.join(df_, "feature").withColumn("n_mol", F.lit(n))
     return joined.select(
         "mol_id", "feature", "count",
         (F.col("count") * F.log(F.col("n_mol") / F.col("df"))).alias("weight"),
@@ -165,36 +171,24 @@ def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feature_cooccurrence(spark: SparkSession, folder: str, min_share: float = 0.05,
-                         max_frequent: int = 100_000) -> DataFrame:
+def feature_cooccurrence(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
     """Frequent DFS8 key pairs (support >= max(2, ceil(min_share * M))) with lift.
 
-    Candidate pairs come only from keys that are frequent on their own; that set
-    is bounded by 1 / min_share times the largest number of keys in one molecule
-    and is size-checked before it is broadcast.  Pairs are counted with map-side
-    combining.
+    Candidate pairs come only from keys that are frequent on their own, of which there are at most 1 / min_share times the
+    keys of a molecule.  Pairs are counted with map-side combining.
     """
-    mols = current_dfs8(spark, folder).select("mol_id", F.map_keys("DFS8").alias("keys"))
-    m = mols.count()
-    s = max(2, -(-int(round(min_share * m * 1e9)) // int(1e9)))
-    support = mols.select(F.explode("keys").alias("feature")).groupBy("feature").agg(F.count("*").alias("df"))
-    frequent = support.where(F.col("df") >= s)
-    nf = frequent.count()
-    if nf > max_frequent:
-        raise ValueError(f"{nf} frequent keys exceed the broadcast bound {max_frequent}")
-    freq_keys = [r["feature"] for r in frequent.select("feature").collect()]
-    if not freq_keys:
-        return spark.createDataFrame([], "feature_a string, feature_b string, support bigint, lift double")
-    keep = F.array(*[F.lit(k) for k in freq_keys])
-    per_mol = mols.select(F.array_sort(F.array_intersect("keys", keep)).alias("fk"))
+    keys = stored(current_dfs8(spark, folder).select("mol_id", F.map_keys("DFS8").alias("keys")))
+    m = keys.count()
+    s = max(2, math.ceil(Fraction(str(min_share)) * m))
+    long = keys.select("mol_id", F.explode("keys").alias("feature"))
+    frequent = stored(long.groupBy("feature").agg(F.count("*").alias("df")).where(F.col("df") >= s))
+    per_mol = long.join(frequent, "feature").groupBy("mol_id").agg(F.array_sort(F.collect_list("feature")).alias("fk"))
     pairs = per_mol.select(F.inline(F.expr(
         "flatten(transform(fk, (a, i) -> transform(slice(fk, i + 2, size(fk)), "
         "b -> named_struct('feature_a', a, 'feature_b', b))))"
     )))
     counted = pairs.groupBy("feature_a", "feature_b").agg(F.count("*").alias("support")).where(F.col("support") >= s)
-    fa = F.broadcast(frequent.select(F.col("feature").alias("feature_a"), F.col("df").alias("df_a")))
-    fb = F.broadcast(frequent.select(F.col("feature").alias("feature_b"), F.col("df").alias("df_b")))
-    out = counted.join(fa, "feature_a").join(fb, "feature_b")
+    out = counted.join(frequent.toDF("feature_a", "df_a"), "feature_a").join(frequent.toDF("feature_b", "df_b"), "feature_b")
     return out.select(
         "feature_a", "feature_b", "support",
         (F.col("support") * F.lit(m) / (F.col("df_a") * F.col("df_b"))).alias("lift"),
@@ -240,6 +234,7 @@ def sample_molecules(spark: SparkSession, folder: str, fraction: float = 0.01, s
     The draw is a hash of (seed, mol_id), so a rerun with the same seed returns the
     same sample regardless of partitioning or task retries.
     """
-    df = current_dfs8(spark, folder, "name")
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("mol_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return df.where(u < fraction).select("mol_id", "name", "DFS8")
+    drawn = latest_compounds(read_compounds(spark, folder).where(u < fraction).select("mol_id", "batch_id", "loaded_at", "name", "mol_file"))
+    df = keep_where(with_molecule(spread(drawn)), F.col("mol").isNotNull())
+    return with_descriptors(df, [DFS8]).select("mol_id", "name", "DFS8")
