@@ -323,6 +323,24 @@ def key_counts_expr(path_keys: str, ring_counts: str) -> str:
     return f"map_from_entries(concat({elements}, {hydrogens}, {rings}, {bonds}, {paths}))"
 
 
+#: Published PubChem keys 0 to 48: counts that each element has to reach, in the order of the bits.
+ELEMENT_KEYS = {
+    "H": (4, 8, 16, 32), "Li": (1, 2), "B": (1, 2, 4), "C": (2, 4, 8, 16, 32), "N": (1, 2, 4, 8), "O": (1, 2, 4, 8, 16),
+    "F": (1, 2, 4), "Na": (1, 2), "Si": (1, 2), "P": (1, 2, 4), "S": (1, 2, 4, 8), "Cl": (1, 2, 4, 8), "K": (1, 2),
+    "Br": (1, 2, 4), "I": (1, 2, 4),
+}
+#: Published PubChem keys for bonded elements.
+BOND_KEYS = {
+    283: "C-H", 284: "C-C", 285: "C-N", 286: "C-O", 287: "C-F", 293: "C-S", 294: "C-Cl", 299: "H-N", 300: "N-N", 301: "N-O",
+    308: "H-O", 309: "O-O",
+}
+#: The key table used where the caller has none. It covers these 61 of the 881 published keys; no other bit is ever set.
+DEFAULT_KEYS = [
+    *((bit, "element", *key) for bit, key in enumerate((element, least) for element, counts in ELEMENT_KEYS.items() for least in counts)),
+    *((bit, "bond_pair", pair, 1) for bit, pair in BOND_KEYS.items()),
+]
+
+
 def reverse_path_token(token: str) -> str:
     """The same path read from the other end, keeping multi-letter symbols whole."""
     atoms, bonds, cur = [], [], ""

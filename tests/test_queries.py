@@ -124,10 +124,20 @@ def test_restart_replaces_partial_output(spark, scratch):
     assert featurize_restart(spark, src, out, num_partitions=2) == "partial"
     first = sorted(r.mol_id for r in spark.read.parquet(out).collect())
     assert first == [0, 1, 2]
+    kept = [name for name in os.listdir(scratch) if name.startswith("out.parquet.")]
+    assert [row.mol_id for row in spark.read.parquet(os.path.join(scratch, *kept)).collect()] == [99]
     assert featurize_restart(spark, src, out, num_partitions=2) == "complete"
     assert sorted(r.mol_id for r in spark.read.parquet(out).collect()) == first
 
 
+def test_keys_without_a_table_of_ones_own(spark, scratch):
+    src, out = os.path.join(scratch, "in.parquet"), os.path.join(scratch, "out.parquet")
+    write_table(spark, src, [[molfile(*GOLDEN["methane"])], [molfile(*GOLDEN["ethanol"])], ["junk"]])
+    run_job(spark, src, out, "semisparse", num_partitions=2)
+    found = {row.mol_id: row.PubChem for row in spark.read.parquet(out).collect()}
+    assert found == {0: [0, 283], 1: [0, 9, 18, 283, 284, 286, 308], 2: None}
+
+
 def test_incremental_merge_order_does_not_matter(spark):
     eth, benz = molfile(*GOLDEN["ethanol"]), molfile(*GOLDEN["benzene"])
     schema = "mol_id bigint, batch_id bigint, loaded_at timestamp, mol_file array<string>"
