@@ -141,9 +141,10 @@ def path_keys_expr(atom_label: str | None, depth: int) -> str:
     if depth <= 0:
         return lab
     start = f"transform({lab}, (l, i) -> named_struct('p', array(i + 1), 'f', l, 'r', l))"
+    # A path counts from its smaller end; from the larger one it is only needed to grow, so not in the last step.
     extend = (
         f"flatten(transform(s.cur, q -> transform(filter({V}.adj[element_at(q.p, -1) - 1], "
-        "e -> NOT array_contains(q.p, e.nb)), e -> named_struct('p', concat(q.p, array(e.nb)), "
+        f"e -> (k < {depth} OR e.nb > q.p[0]) AND NOT array_contains(q.p, e.nb)), e -> named_struct('p', concat(q.p, array(e.nb)), "
         f"'f', concat(q.f, e.sym, {lab}[e.nb - 1]), 'r', concat({lab}[e.nb - 1], e.sym, q.r)))))"
     )
     step = bind(
