@@ -53,6 +53,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copies_alike_only_through_their_original(spark):
+    pick = random.Random(9)
+    base = sentence(50, 300)
+    texts = {500: " ".join(base)}
+    for i in (i for i in range(1001) if i != 500):
+        words = list(base)
+        for k, place in enumerate(pick.sample(range(300), 4)):
+            words[place] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    # Linked with one of the copies only, and not with the original.
+    words = texts[700].split()
+    words[10] = words[150] = words[290] = "further"
+    texts[2000] = " ".join(words)
+    assert len(shingles(texts[0]) & shingles(texts[1])) < 0.85 * len(shingles(texts[0]) | shingles(texts[1]))
+    assert len(shingles(texts[500]) & shingles(texts[2000])) < 0.85 * len(shingles(texts[500]) | shingles(texts[2000]))
+    out = near_duplicates(spark.createDataFrame([(i, text, "x", 1) for i, text in texts.items()], DOCS)).collect()
+    assert len(out) == 1002
+    assert {r.component_id for r in out} == {0}
+
+
 def test_leaks_are_found_and_clean_documents_are_not(spark):
     items = [sentence(100 + i, 30) for i in range(8)]
     filler = sentence(1, 4000)
