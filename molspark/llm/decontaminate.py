@@ -3,8 +3,9 @@
 Documents are read as passages of WINDOW words that overlap by half. With TF-IDF weights, over the words of the benchmark
 that few documents use, the passages and the benchmark's items form a matrix; its leading singular vectors come from a
 randomised decomposition, whose products are summed over all passages of the corpus. Items and passages are compared in
-that latent space. A passage that holds enough of an item there is a candidate, and is then checked on its words: how much
-of the item is a common subsequence, and whether the item's answer is there too.
+that latent space. There each item is looked for in stretches of half-passages that are long enough to hold all of it. A
+stretch that holds enough of an item is a candidate, and is then checked on its words: how much of the item is a common
+subsequence, and whether the item's answer is there too.
 
 The corpus is read three times, as word numbers of the benchmark: to count documents, to decompose, and to search. Each time
 tasks hand on one sum or their finds; sums have the size of the benchmark's vocabulary, and are added in a tree. Items are
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 WINDOW = 64
 STEP = WINDOW // 2
 BLOCK = 250
+#: Items that have one bound together, by which most stretches are passed over.
+GROUP = 16
 #: Words in more than this share of the documents say little about an item; but each item keeps its rarest LEAST words.
 COMMON, LEAST = 0.02, 8
 #: Latent dimensions besides one for each item.
@@ -50,12 +53,15 @@ class Items:
     answers: list[list[bytes]]
     number: dict[bytes, int] = field(init=False)
     weight: np.ndarray = field(init=False)
-    latent: np.ndarray = field(init=False)
-    probes: np.ndarray = field(init=False)
-    least: np.ndarray = field(init=False)
+    held: np.ndarray = field(init=False)
+    most: list[np.ndarray] = field(init=False)
+    spans: list[tuple[int, np.ndarray]] = field(init=False)
 
     def __post_init__(self):
         self.number = {word: i for i, word in enumerate(sorted({word for text in self.texts for word in text}))}
+        # Half-passages that hold an item wherever it begins, and the items that need so many.
+        halves = np.array([max(2, -(-len(text) // STEP) + 1) for text in self.texts])
+        self.spans = [(int(n), np.flatnonzero(halves == n)) for n in np.unique(halves)]
 
     def columns(self, text: list[bytes]) -> np.ndarray:
         """The number of each word of a text; words that no item has share the last number."""
@@ -76,16 +82,22 @@ class Items:
         return np.stack([np.bincount(self.columns(text), minlength=len(self.weight)) * self.weight for text in self.texts])
 
     def place(self, latent: np.ndarray) -> None:
-        """Sets the latent space, and where the items are in it."""
-        self.latent = (self.weight[:, None] * latent).astype(np.float32)
-        self.probes = (self.rows() @ latent).astype(np.float32)
-        self.least = (self.probes**2).sum(1)
+        """Sets the share of each item that one use of a word holds in the latent space, and for each group the largest."""
+        probes = self.rows() @ latent
+        self.held = ((self.weight[:, None] * latent) @ (probes / np.maximum((probes**2).sum(1), 1e-9)[:, None]).T).astype(np.float32)
+        groups = [[own[i : i + GROUP] for i in range(0, len(own), GROUP)] for _, own in self.spans]
+        self.most = [np.stack([self.held[:, group].max(1).clip(0) for group in part], axis=1) for part in groups]
 
 
-def passages(columns: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Sums of values over the words of each passage."""
-    halves = np.add.reduceat(values, np.arange(0, len(columns), STEP), axis=0)
-    return halves if len(halves) == 1 else halves[:-1] + halves[1:]
+def changes(values: np.ndarray) -> np.ndarray:
+    """Places at which a run of equal values begins."""
+    return np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
+
+
+def stretches(sums: np.ndarray, n: int) -> np.ndarray:
+    """Sums over each `n` neighbours, or over all if there are fewer, from running sums that begin with 0."""
+    n = min(n, len(sums) - 1)
+    return sums[n:] - sums[:-n]
 
 
 def summed(documents: DataFrame, partial: Callable[[Iterable[np.ndarray]], np.ndarray], items) -> np.ndarray:
@@ -119,29 +131,48 @@ def search(items, contained: float) -> Callable:
         telling = block.weight > 0
         texts = [[c for c in block.columns(text).tolist() if telling[c]] for text in block.texts]
         answers = [{c for c in block.columns(text).tolist() if telling[c]} for text in block.answers]
-        square = (block.weight**2).astype(np.float32)
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float, int]] = {}
             for id, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 columns = block.columns(words(text))
                 if not len(columns):
                     continue
-                # A passage whose telling words weigh too little cannot hold enough of any item.
-                near = np.flatnonzero(passages(columns, square[columns]) >= contained * block.least.min())
-                if not near.size:
+                halves = np.arange(0, len(columns), STEP)
+                at = np.flatnonzero(telling[columns])
+                if not at.size:
+                    continue
+                own_half = at // STEP
+                first = changes(own_half)
+                # No item of a group can be held by more than the sum of the group's largest shares.
+                near = []
+                for (n, _), most in zip(block.spans, block.most, strict=True):
+                    bound = np.zeros((len(halves) + 1, most.shape[1]))
+                    bound[own_half[first] + 1] = np.add.reduceat(most[columns[at]], first, axis=0)
+                    near.append(np.flatnonzero((stretches(np.cumsum(bound, axis=0), n) >= contained).any(1)))
+                needed = np.zeros(len(halves), bool)
+                for (n, _), starts in zip(block.spans, near, strict=True):
+                    needed[np.minimum(starts[:, None] + np.arange(n), len(needed) - 1)] = True
+                if not needed.any():
                     continue
-                at = near[:, None] * STEP + np.arange(WINDOW)
-                rows, places = np.nonzero((at < len(columns)) & telling[columns[np.minimum(at, len(columns) - 1)]])
-                vectors = np.add.reduceat(block.latent[columns[at[rows, places]]], np.flatnonzero(np.diff(rows, prepend=-1)), axis=0)
-                for row, item in zip(*np.nonzero(vectors @ block.probes.T >= contained * block.least), strict=True):
-                    start = int(near[row]) * STEP
-                    size = len(block.texts[item])
-                    part = columns[max(0, start - size) : start + WINDOW + size]
-                    part = part[telling[part]].tolist()
-                    coverage = longest_common_subsequence(texts[item], part) / len(texts[item])
-                    answer = len(answers[item].intersection(part)) / len(answers[item]) if answers[item] else coverage
-                    key = id, block.ids[item]
-                    found[key] = max(found.get(key, (0.0, 0.0, 0)), (coverage, answer, -start))
+                place = np.cumsum(needed) - 1
+                at = at[needed[own_half]]
+                rows = place[at // STEP]
+                first = changes(rows)
+                products = np.zeros((place[-1] + 2, len(block.ids)))
+                products[rows[first] + 1] = np.add.reduceat(block.held[columns[at]], first, axis=0)
+                products = np.cumsum(products, axis=0)
+                for (n, own), starts in zip(block.spans, near, strict=True):
+                    low = place[starts]
+                    held = products[np.minimum(low + n, len(products) - 1)][:, own] - products[low][:, own]
+                    for row, item in zip(*np.nonzero(held >= contained), strict=True):
+                        start, item = int(starts[row]) * STEP, int(own[item])
+                        size = len(block.texts[item])
+                        part = columns[max(0, start - size) : start + n * STEP + size]
+                        part = part[telling[part]].tolist()
+                        coverage = longest_common_subsequence(texts[item], part) / len(texts[item])
+                        answer = len(answers[item].intersection(part)) / len(answers[item]) if answers[item] else coverage
+                        key = id, block.ids[item]
+                        found[key] = max(found.get(key, (0.0, 0.0, 0)), (coverage, answer, -start))
             rows = [(id, item, coverage, answer, -start) for (id, item), (coverage, answer, start) in found.items()]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], ["id", "item_id", "coverage", "answer", "first_word"])
@@ -167,12 +198,15 @@ def decompose(documents: DataFrame, items, rank: int) -> np.ndarray:
             if not kept.any():
                 continue
             columns, half = columns[kept], half[kept]
-            starts = np.flatnonzero(np.diff(half, prepend=-1))
+            starts = changes(half)
             sums = np.zeros((half[-1] + 3, rank))
             sums[half[starts] + 1] = np.add.reduceat(weighted[columns], starts, axis=0)
             # A word counts in both passages that it is in, so it meets its own half twice and each half beside it once.
             around = sums[:-2] + 2 * sums[1:-1] + sums[2:]
-            np.add.at(total, columns, around[half])
+            order = np.argsort(columns, kind="stable")
+            columns = columns[order]
+            starts = changes(columns)
+            total[columns[starts]] += np.add.reduceat(around[half[order]], starts, axis=0)
         return total.ravel()
 
     product = block.weight[:, None] * summed(documents, partial, items).reshape(weighted.shape)
@@ -192,8 +226,8 @@ def find_leaks(
     """(id, item_id, coverage, answer, first_word): each document and benchmark item that it holds.
 
     `coverage` is the share of the item's telling words that stand in the document in the item's order, `answer` the share of
-    those of its last sentence, and `first_word` the place of the passage. An item is there if its coverage is at least
-    `copied`, or at least `rephrased` with an answer of at least `copied`. A passage is looked at if it holds `contained` of
+    those of its last sentence, and `first_word` the place of the stretch. An item is there if its coverage is at least
+    `copied`, or at least `rephrased` with an answer of at least `copied`. A stretch is looked at if it holds `contained` of
     the item's weight in the latent space. Null and empty texts and items hold nothing; `benchmark` has item_id and text.
     """
     corpus = documents.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -92,6 +92,24 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert find_leaks(spark.createDataFrame(docs, DOCS), questions.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    sizes = [20, 60, 100, 150, 250, 700]
+    items = [sentence(200 + i, n) for i, n in enumerate(sizes)]
+    filler = sentence(2, 6000)
+    docs = [(i, " ".join(filler[40 * i : 40 * i + 90]), "x", 1) for i in range(100)]
+    for i, words in enumerate(items):
+        docs.append((200 + i, " ".join(filler[: 300 + 7 * i] + words + filler[400:700]), "x", 1))
+        # Two of five words replaced, but not in the answer.
+        rephrased = [word if k % 5 > 1 or k >= len(words) - 8 else "other" for k, word in enumerate(words)]
+        docs.append((300 + i, " ".join(filler[: 311 + 5 * i] + rephrased + filler[400:700]), "x", 1))
+    # An item that says the same few words again and again.
+    items.append(sentence(300, 12) * 10)
+    docs.append((206, " ".join(filler[:333] + items[-1] + filler[400:700]), "x", 1))
+    benchmark = [(i, " ".join(words[:-8]) + ". " + " ".join(words[-8:])) for i, words in enumerate(items)]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(200 + i, i) for i in range(7)} | {(300 + i, i) for i in range(6)}
+
+
 def test_longest_common_subsequence():
     pick = random.Random(6)
     for _ in range(200):
