@@ -6,15 +6,19 @@ Tokenizer files are read from the folder `tokenizers`, which defaults to the env
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molspark.functions.store import shared_folder
 from molspark.llm import byte_bpe, language, token_count
 from molspark.llm.decontaminate import find_leaks
 from molspark.llm.license_scan import find_licenses
 from molspark.llm.near_duplicates import near_duplicates
 from molspark.llm.page_text import main_text
+from molspark.llm.token_alignment import align_tokens
+from molspark.llm.token_files import read_tokens, write_tokens
 from molspark.llm.url_rules import judge_urls
 from molspark.llm.vector_search import nearest_vectors
 from molspark.sources.tables import table
@@ -88,3 +92,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, and where it stands."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def tokens_from_files(spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2) -> DataFrame:
+    """Writes the ids of every document to new files in the shared folder, and gives what reading them finds: places and checksums."""
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    write_tokens(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), path, end_id)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How well the tokens of a byte-level and of a piece vocabulary match in every document."""
+    paths = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(table(spark, folder, "documents"), *paths)
