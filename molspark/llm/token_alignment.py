@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -163,6 +164,7 @@ def ranges(a: np.ndarray, b: np.ndarray, lengths: list[np.ndarray]) -> Iterator[
 
 @functools.lru_cache(maxsize=1)
 def _tokens(first: str, second: bytes) -> Tokens:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
     return Tokens(first, second)
 
 

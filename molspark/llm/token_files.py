@@ -1,6 +1,6 @@
 """Token ids of a corpus in binary files, in the order of the documents.
 
-A file is a series of segments. Each holds whole documents, about a million ids, and can be read without the others:
+A file is a series of segments. Each holds whole documents, about 250,000 ids, and can be read without the others:
 
     4 bytes     b"TIDS"
     6 x uint64  write task, ids of that task before this segment, documents, ids, blocks, exceptions
@@ -22,8 +22,10 @@ writer makes the files, so a lost or repeated task leaves nothing behind, and an
 from __future__ import annotations
 
 import functools
+import os
+import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +34,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from molspark.llm.remembered import Remembered
+from molspark.llm.token_alignment import byte_level
 
 MAGIC = b"TIDS"
 BLOCK = 128
 #: Of the ids of a block in order of size, the one that sets the width.
 PERCENTILE = BLOCK * 9 // 10
 #: Ids after which a segment ends, with the document that reaches them.
-SEGMENT = 1 << 20
-SEGMENTS_PER_FILE = 16
+SEGMENT = 1 << 18
+SEGMENTS_PER_FILE = 64
+#: Words that each worker remembers before it starts afresh.
+REMEMBERED = 400_000
 DIGITS = 16
 
 
@@ -112,20 +116,52 @@ def read_segments(content: bytes) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield task, before, numbers, lengths, (blocks + least[:, None]).ravel()[:n_ids]
 
 
-class Words(Remembered):
-    """Packed ids of texts, by a tokenizer that drops white space, so that words can be encoded one by one."""
+class Words(dict):
+    """Packed ids of words, by a tokenizer that lowers cases and drops white space, so that each word can be encoded on its own.
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(lambda words: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    Words are remembered. A new one of letters, maybe with stops or commas behind it, is looked up by its lower-case letters.
+    """
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.learn(words)
-        return (b"".join(map(known.__getitem__, own)) for own in words)
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.merge = tokenizer.model.tokenize
+        self.spelling = {byte: letter for letter, byte in byte_level().items()}
+        self.parts: dict[str, bytes] = {}
+
+    def letters(self, letters: str) -> bytes:
+        """Ids of lower-case letters: one piece, which goes straight to the tokenizer's merges, byte by byte."""
+        if (ids := self.parts.get(letters)) is None:
+            if len(self.parts) > REMEMBERED:
+                self.parts.clear()
+            raw = letters if letters.isascii() else unicodedata.normalize("NFC", letters).encode().decode("latin-1").translate(self.spelling)
+            ids = self.parts[letters] = array("I", [token.id for token in self.merge(raw)]).tobytes()
+        return ids
+
+    def any(self, text: str) -> bytes:
+        (made,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", made.ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        letters = word.rstrip(".,")
+        # The lower case of these two depends on what stands around them, or is more than a letter.
+        if len(word) > 100 or not letters.isalpha() or "İ" in letters or "Σ" in letters:
+            ids = self.any(word)
+        else:
+            ids = self.letters(letters.lower()) + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
+        if len(word) <= 100:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.lru_cache(maxsize=2)
 def _words(tokenizer: str) -> Words:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
     return Words(Tokenizer.from_str(tokenizer))
 
 
@@ -149,15 +185,13 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([write_segment(task, before, numbers, texts)], pa.binary())], ["segment"])
 
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                for own, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist()), strict=True):
-                    numbers.append(own)
-                    texts.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT:
-                        yield segment()
-                        numbers, texts, before, size = [], [], before + size, 0
+            for own, text in zip(*batch.columns, strict=True):
+                numbers.append(own.as_py())
+                texts.append(words.encode(text.as_py()) + end)
+                size += len(texts[-1]) // 4
+                if size >= SEGMENT:
+                    yield segment()
+                    numbers, texts, before, size = [], [], before + size, 0
         if texts:
             yield segment()
 
