@@ -16,12 +16,17 @@ no shuffle, no Python evaluation.  The definitions:
   typed atoms in one fragment adds 1 per type combination at its shortest
   distance.  CATS2D counts (pair, distance) up to ``depth``; SHED gives the base-2
   entropy of each pair's distance distribution.
-* PUBCHEM (substructure keys): bits of a key table whose element, ring size, bonded
-  pair or path count reaches the key's minimum.
+* PUBCHEM (substructure keys): bits of a key table whose count reaches the key's minimum.
+  A key counts atoms of an element (``N``), bonded pairs (``C-O``), paths (``C-C=O``),
+  atoms with given neighbours (``neighbours``: ``C(=O)(-H)``, or ``C(~O)(~H)`` for any
+  bonds), or rings: by size (``ring_size``: ``6``), by their bonds and elements
+  (``ring_kind``: ``6 aromatic nitrogen``) or atom by atom with what hangs on them
+  (``ring``: ``C(-C):C(-C):C:C:C:C:`` for two neighbouring methyl groups).
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -282,37 +287,96 @@ def shed_expr(pairs: str) -> str:
 # ---------------------------------------------------------------- substructure keys
 
 
-def ring_size_counts_expr(max_size: int) -> str:
-    """Counted simple cycles by atom count (3 to ``max_size``) over ring bonds.
+def cycles_expr(max_size: int) -> str:
+    """Simple cycles of 3 to ``max_size`` atoms over ring bonds, each an array of atom numbers in ring order.
 
     A cycle is grown from its smallest atom through larger ones only, and kept in the
     direction whose second atom is smaller than its last, so each is found once.
     """
     if max_size < 3:
-        return "cast(array() AS array<struct<k:int,c:int>>)"
+        return "cast(array() AS array<array<int>>)"
     start = f"transform(filter(sequence(1, greatest({V}.n, 1)), x -> x <= {V}.n AND {V}.ring[x - 1]), x -> array(x))"
     extend = (
         f"flatten(transform(s.cur, q -> transform(filter({V}.adj[element_at(q, -1) - 1], "
         f"e -> {V}.bring[e.bi] AND e.nb > q[0] AND NOT array_contains(q, e.nb)), e -> concat(q, array(e.nb)))))"
     )
     closes = (
-        "transform(filter(nx_, q -> size(q) >= 3 AND q[1] < element_at(q, -1) AND "
-        f"exists({V}.adj[element_at(q, -1) - 1], e -> e.nb = q[0] AND {V}.bring[e.bi])), q -> size(q))"
+        "filter(nx_, q -> size(q) >= 3 AND q[1] < element_at(q, -1) AND "
+        f"exists({V}.adj[element_at(q, -1) - 1], e -> e.nb = q[0] AND {V}.bring[e.bi]))"
     )
-    step = bind(extend, "nx_", f"named_struct('cur', nx_, 'sizes', concat(s.sizes, {closes}))")
-    state_type = "struct<cur:array<array<int>>,sizes:array<int>>"
-    sizes = (
-        f"aggregate(sequence(1, {max_size - 1}), CAST(named_struct('cur', {start}, 'sizes', array()) AS {state_type}), "
-        f"(s, k) -> CASE WHEN size(s.cur) = 0 THEN s ELSE {step} END, s -> s.sizes)"
+    step = bind(extend, "nx_", f"named_struct('cur', nx_, 'found', concat(s.found, {closes}))")
+    state_type = "struct<cur:array<array<int>>,found:array<array<int>>>"
+    return (
+        f"aggregate(sequence(1, {max_size - 1}), CAST(named_struct('cur', {start}, 'found', array()) AS {state_type}), "
+        f"(s, k) -> CASE WHEN size(s.cur) = 0 THEN s ELSE {step} END, s -> s.found)"
+    )
+
+
+def ring_patterns_expr(cycles: str) -> str:
+    """One string per cycle: its atoms in order, each with its neighbours outside the ring and the bond to the next atom.
+
+    Of the readings from every atom in both directions it is the least in byte order, so numbering never matters.
+    """
+    outside = (
+        f"array_join(array_sort(transform(filter({V}.adj[x - 1], e -> NOT array_contains(q, e.nb)), "
+        f"e -> concat('(', e.sym, {V}.el[e.nb - 1], ')'))), '')"
+    )
+    units = (
+        f"transform(q, (x, i) -> named_struct('atom', concat({V}.el[x - 1], {outside}), "
+        f"'bond', filter({V}.adj[x - 1], e -> e.nb = q[(i + 1) % size(q)])[0].sym))"
     )
-    return count_entries(sizes)
+    ahead = "transform(un_, u -> concat(u.atom, u.bond))"
+    back = "reverse(transform(un_, (u, i) -> concat(u.atom, un_[(i + size(un_) - 1) % size(un_)].bond)))"
+    readings = (
+        "flatten(transform(sequence(1, size(un_)), k -> transform(array(ah_, ba_), "
+        "r -> array_join(slice(concat(r, r), k, size(un_)), ''))))"
+    )
+    return f"transform({cycles}, q -> {bind(units, 'un_', bind(ahead, 'ah_', bind(back, 'ba_', f'array_min({readings})')))})"
+
+
+def ring_kinds_expr(cycles: str) -> str:
+    """For each cycle, its size with its bonds (aromatic, saturated or unsaturated) and its atoms.
+
+    Atoms are carbon if all are, else hetero; a ring with nitrogen is listed as nitrogen too.
+    """
+    bonds = f"transform(q, (x, i) -> filter({V}.adj[x - 1], e -> e.nb = q[(i + 1) % size(q)])[0].sym)"
+    elements = f"transform(q, x -> {V}.el[x - 1])"
+    bond_kind = "CASE WHEN forall(bo_, b -> b = ':') THEN 'aromatic' WHEN forall(bo_, b -> b = '-') THEN 'saturated' ELSE 'unsaturated' END"
+    atom_kinds = "CASE WHEN forall(at_, a -> a = 'C') THEN array('carbon') WHEN array_contains(at_, 'N') THEN array('nitrogen', 'hetero') ELSE array('hetero') END"
+    kinds = bind(bonds, "bo_", bind(elements, "at_", f"transform({atom_kinds}, a -> concat_ws(' ', cast(size(q) AS string), {bond_kind}, a))"))
+    return f"flatten(transform({cycles}, q -> {kinds}))"
+
 
+def neighbour_patterns_expr(most: int = 4) -> str:
+    """For each atom, every pattern of one to ``most`` of its neighbours once: with bond symbols, and with ``~`` for any bond.
 
-def key_counts_expr(path_keys: str, ring_counts: str) -> str:
-    """Map of ``kind|token`` to count for the four kinds of substructure key."""
+    Hydrogens are neighbours by a single bond. Each pattern neighbour stands for a different atom.
+    """
+
+    def patterns(bond: str, hydrogen: str) -> str:
+        around = f"array_sort(concat(transform({V}.adj[i], e -> concat('(', {bond}, {V}.el[e.nb - 1], ')')), array_repeat('({hydrogen}H)', {V}.h[i])))"
+        grown = f"transform(filter(s, x -> x.n < {most}), x -> named_struct('n', x.n + 1, 'p', concat(x.p, t)))"
+        start = "CAST(array(named_struct('n', 0, 'p', '')) AS array<struct<n:int,p:string>>)"
+        return f"aggregate({around}, {start}, (s, t) -> array_distinct(concat(s, {grown})), s -> transform(filter(s, x -> x.n > 0), x -> concat({V}.el[i], x.p)))"
+
+    return f"flatten(transform({V}.el, (own, i) -> concat({patterns('e.sym', '-')}, {patterns(repr('~'), '~')})))"
+
+
+#: Kinds of substructure key that need the molecule's cycles, and how their tokens are found.
+RING_KEYS = {
+    "ring_size": lambda cycles: f"transform({cycles}, q -> cast(size(q) AS string))",
+    "ring": ring_patterns_expr,
+    "ring_kind": ring_kinds_expr,
+}
+KEY_KINDS = ("element", "bond_pair", "path", "neighbours", *RING_KEYS)
+
+
+def key_counts_expr(path_keys: str, cycles: str, kinds: set[str]) -> str:
+    """Map of ``kind|token`` to count for the ``kinds`` of substructure key that a key table has."""
     elements = f"transform({count_entries(f'{V}.el')}, e -> named_struct('k', concat('element|', e.k), 'c', e.c))"
     hydrogens = f"array(named_struct('k', 'element|H', 'c', aggregate({V}.h, 0, (a, x) -> a + x)))"
-    rings = f"transform({ring_counts}, e -> named_struct('k', concat('ring_size|', cast(e.k AS string)), 'c', e.c))"
+    found = {kind: tokens(cycles) for kind, tokens in RING_KEYS.items()} | {"neighbours": neighbour_patterns_expr()}
+    more = [f"transform({count_entries(tokens)}, e -> named_struct('k', concat('{kind}|', e.k), 'c', e.c))" for kind, tokens in found.items() if kind in kinds]
     bond_pairs = (
         f"concat(flatten(transform({V}.adj, (es, i) -> transform(filter(es, e -> e.nb > i + 1), "
         f"e -> concat('bond_pair|', least({V}.el[i], {V}.el[e.nb - 1]), '-', greatest({V}.el[i], {V}.el[e.nb - 1]))))), "
@@ -321,7 +385,7 @@ def key_counts_expr(path_keys: str, ring_counts: str) -> str:
     bonds = f"transform({count_entries(bond_pairs)}, e -> named_struct('k', e.k, 'c', e.c))"
     paths = f"transform({count_entries(path_keys)}, e -> named_struct('k', concat('path|', e.k), 'c', e.c))"
     elements = f"filter({elements}, e -> e.k <> 'element|H')"
-    return f"map_from_entries(concat({elements}, {hydrogens}, {rings}, {bonds}, {paths}))"
+    return f"map_from_entries(concat({', '.join([elements, hydrogens, bonds, paths, *more])}))"
 
 
 #: Published PubChem keys 0 to 48: counts that each element has to reach, in the order of the bits.
@@ -359,9 +423,25 @@ def reverse_path_token(token: str) -> str:
     return out
 
 
+def canonical_neighbours(token: str) -> str:
+    """A neighbour pattern with its neighbours in byte order."""
+    centre, _, _ = token.partition("(")
+    return centre + "".join(sorted(re.findall(r"\([^)]*\)", token), key=str.encode))
+
+
+def canonical_ring(token: str) -> str:
+    """A ring pattern read from the atom and in the direction that give the least string."""
+    units = [(canonical_neighbours(atom), bond) for atom, bond in re.findall(r"([^-=#:()]+(?:\([^)]*\))*)([-=#:])", token)]
+    ahead = [atom + bond for atom, bond in units]
+    back = [atom + units[i - 1][1] for i, (atom, _) in enumerate(units)][::-1]
+    return min(("".join(way[k:] + way[:k]) for way in (ahead, back) for k in range(len(way))), key=str.encode, default=token)
+
+
 def canonical_key(kind: str, token: str) -> str:
-    """``kind|token`` with path tokens in the direction used by path keys, and bonded
-    pairs with their symbols in sorted order."""
+    """``kind|token`` with path tokens in the direction used by path keys, bonded pairs with
+    their symbols in sorted order, and neighbour and ring patterns as they are found."""
+    if kind in ("neighbours", "ring"):
+        token = {"neighbours": canonical_neighbours, "ring": canonical_ring}[kind](token)
     if kind == "path":
         rev = reverse_path_token(token)
         token = min(token.encode("utf-8"), rev.encode("utf-8")).decode("utf-8")
@@ -374,7 +454,7 @@ def canonical_key(kind: str, token: str) -> str:
 def key_table_literal(keys: list[tuple[int, str, str, int]]) -> str:
     """The key table as an array literal of ``struct<bit, key, min_count>``."""
     known = [(bit, canonical_key(kind, token), mc) for bit, kind, token, mc in keys
-             if kind in ("element", "ring_size", "bond_pair", "path")]
+             if kind in KEY_KINDS]
     if not known:
         return "cast(array() AS array<struct<bit:int,key:string,min_count:int>>)"
     items = ", ".join(
@@ -394,8 +474,10 @@ def key_path_depth(keys: list[tuple[int, str, str, int]]) -> int:
 
 
 def key_ring_max(keys: list[tuple[int, str, str, int]]) -> int:
-    sizes = [int(t) for _, kind, t, _ in keys if kind == "ring_size" and t.strip().isdigit()]
-    return max(sizes, default=0)
+    """Atoms of the largest ring that a key asks for."""
+    sizes = [int(t.split()[0]) for _, kind, t, _ in keys if kind in ("ring_size", "ring_kind") and t.split() and t.split()[0].isdigit()]
+    patterns = [len(re.findall(r"[-=#:](?![^(]*\))", t)) for _, kind, t, _ in keys if kind == "ring"]
+    return max(sizes + patterns, default=0)
 
 
 def key_bits_expr(counts: str, key_literal: str) -> str:
@@ -471,8 +553,8 @@ def with_descriptors(
         pdepth = max([pdepth, *(d.depth for d in descriptors if d.algorithm == "DFS"
                                 and d.atom_label != DAYLIGHT_INVARIANT_RING and d.depth <= 8)])
         paths = raw(("DFS", ELEMENT_SYMBOL, pdepth), path_keys_expr(ELEMENT_SYMBOL, pdepth))
-        rings = raw(("rings", key_ring_max(rows)), ring_size_counts_expr(key_ring_max(rows)))
-        counts_col = raw(("keycounts",), key_counts_expr(paths, rings))
+        rings = raw(("rings", key_ring_max(rows)), cycles_expr(key_ring_max(rows)))
+        counts_col = raw(("keycounts",), key_counts_expr(paths, rings, {kind for _, kind, _, _ in rows}))
 
     exprs = []
     for d in descriptors:

@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molspark.functions.sql import barrier, count_entries
 from molspark.operators.descriptors import (
     DAYLIGHT_INVARIANT_RING,
     ELEMENT_SYMBOL,
     SEMISPARSE,
     SPARSE,
     Descriptor,
+    cycles_expr,
+    neighbour_patterns_expr,
+    ring_patterns_expr,
     with_descriptors,
+    with_view,
 )
 from molspark.operators.graph import with_molecule
 from molspark.plans.molecules import current_molecules, readable_deliveries
@@ -100,6 +105,22 @@ def pubchem_bit_frequency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ring_patterns(spark: SparkSession, folder: str, max_size: int = 10) -> DataFrame:
+    """Rings of each molecule as strings that tell their atoms, bonds and substituents, with the number of rings alike."""
+    df = with_view(readable_deliveries(spark, folder))
+    df = barrier(df.withColumn("cycles", F.expr(cycles_expr(max_size))))
+    found = f"transform({ring_patterns_expr('cycles')}, (p, i) -> named_struct('pattern', p, 'size', size(cycles[i])))"
+    rings = barrier(df.select("mol_id", "batch_id", F.expr(count_entries(found)).alias("rings")))
+    return rings.select("mol_id", "batch_id", F.inline("rings")).select("mol_id", "batch_id", "k.pattern", "k.size", F.col("c").alias("rings"))
+
+
+def neighbour_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Atoms of each molecule that have given neighbours, for every choice of one to four of them."""
+    df = with_view(readable_deliveries(spark, folder))
+    counts = barrier(df.select("mol_id", "batch_id", F.expr(count_entries(neighbour_patterns_expr())).alias("found")))
+    return counts.select("mol_id", "batch_id", F.inline("found")).select("mol_id", "batch_id", F.col("k").alias("pattern"), F.col("c").alias("atoms"))
+
+
 def spec_descriptors(specs: DataFrame) -> tuple[list[Descriptor], list[tuple[str, str]]]:
     """Valid descriptor definitions of a spec table in spec_id order, and rejected ones
     with their reasons.  A name used by more than one spec rejects all of them."""
