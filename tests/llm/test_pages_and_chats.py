@@ -45,7 +45,7 @@ def test_pages_without_article_lose_shared_lines(spark):
     rows = [(i, f"http://h.com/{i}", page.format(f"Title {i}", f"Text {i}"), "x") for i in range(4)]
     rows += [(10, "http://other.com/", "<div>Our site</div>", "x"), (11, None, None, "x"), (12, "", "", "x")]
     out = main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string").repartition(3)).collect()
-    assert {r.page_id: r.text for r in out} == {**{i: f"Title {i}\nText {i}" for i in range(4)}, 10: "Our site", 11: "", 12: ""}
+    assert {r.page_id: r.text for r in out} == {**{i: f"Title {i}\n\nText {i}" for i in range(4)}, 10: "Our site", 11: "", 12: ""}
 
 
 def test_common_lines():
@@ -92,3 +92,8 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
     assert nearest_vectors(df.where("vec_id < 3"), "vec_id = 0").count() == 2
     assert nearest_vectors(df.limit(0), "vec_id = 0").count() == 0
+
+
+def test_headings_stay_and_comment_articles_go():
+    page = "<article><h2 id='related-work'>Related work</h2><p>Text</p><article class='comment'><p>First!</p></article></article>"
+    assert page_lines(page)[0] == ["Related work", "Text"]
