@@ -32,7 +32,7 @@ CHUNKS = re.compile(r"\s*[\S\x1c-\x1f]+|\s+").findall
 #: Characters that are split at once; longer texts are cut where a word ends.
 SLICE = 1_000_000
 #: New chunks after which each worker forgets those that it has not met since as many before.
-REMEMBERED = 150_000
+REMEMBERED = 250_000
 #: Bytes up to which pieces are merged side by side.
 SHORT = 63
 
@@ -207,11 +207,25 @@ class BytePairs:
         return [t for t in token if t >= 0]
 
 
-def decode_packed(ids: bytes, tokens: dict[int, bytes]) -> bytes:
-    """The bytes that packed ids stand for."""
-    values = np.frombuffer(ids, "<u4")
-    parts = (values[i : i + SLICE].tolist() for i in range(0, len(values), SLICE))
-    return b"".join(b"".join(map(tokens.__getitem__, part)) for part in parts)
+class Bytes:
+    """The bytes that packed ids stand for, gathered from one array of all tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.all = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([*map(len, tokens)], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: bytes) -> bytes:
+        values = np.frombuffer(ids, "<u4")
+        return b"".join(self._part(values[i : i + SLICE // 4]) for i in range(0, len(values), SLICE // 4))
+
+    def _part(self, values: np.ndarray) -> bytes:
+        lengths = self.lengths[values]
+        ends = np.cumsum(lengths)
+        return self.all[np.arange(ends[-1]) + np.repeat(self.starts[values] - ends + lengths, lengths)].tobytes()
 
 
 def slices(text: str) -> Iterator[str]:
@@ -249,9 +263,9 @@ def encoder(df: DataFrame, ranks_path: str, pattern: str = SPLIT, decode: bool =
 
     @F.pandas_udf("ids binary, decoded binary")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokens = {rank: token for token, rank in _pairs(content.value, pattern).ranks.items()}
+        tokens = Bytes(_pairs(content.value, pattern).ranks)
         for ids in encoded(batches):
-            yield pd.DataFrame({"ids": ids, "decoded": [decode_packed(x, tokens) for x in ids]}, dtype=object)
+            yield pd.DataFrame({"ids": ids, "decoded": [*map(tokens.decode, ids)]}, dtype=object)
 
     return lambda text: (both if decode else ids_only)(F.coalesce(text, F.lit("")))
 
@@ -262,9 +276,9 @@ def decoder(df: DataFrame, ranks_path: str):
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in read_ranks(content.value).items()}
+        tokens = Bytes(read_ranks(content.value))
         for ids in batches:
-            yield pd.Series([None if x is None else decode_packed(x, tokens) for x in ids], dtype=object)
+            yield pd.Series([None if x is None else tokens.decode(x) for x in ids], dtype=object)
 
     return decode
 
