@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from molspark.operators.descriptors import SEMISPARSE, SPARSE, Descriptor, canonical_key, reverse_path_token, with_descriptors
 from molspark.operators.graph import with_molecule
+from molspark.plans.featurize import append_descriptors
 
 KEYS = [(0, "element", "H", 4), (1, "element", "C", 2), (2, "ring_size", "6", 1), (3, "bond_pair", "H-O", 1),
         (4, "path", "O-C-C", 1), (5, "path", "C=O", 1), (6, "bond_pair", "C-C", 3), (7, "unknown", "C", 0)]
@@ -143,3 +144,9 @@ def test_paths_match_brute_force(spark, data_dir):
         assert r.DFS8 == dfs_counts(r.mol), r.mol
         checked += 1
     assert checked > 100
+
+
+def test_column_names_may_have_dots(spark):
+    df = spark.createDataFrame([(1, [molfile(*GOLDEN["methane"])])], "`my.id` int, mol_file array<string>")
+    out = append_descriptors(df, [Descriptor("PATHS.1", "DFS", depth=1)], num_partitions=1)
+    assert out.columns == ["my.id", "mol_file", "PATHS.1"] and out.first()[2] == {"C": 1.0}
