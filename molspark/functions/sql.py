@@ -72,17 +72,3 @@ def barrier(df):
     return df.select(F.explode(packed).alias("__ms_row")).select(
         *[F.col("__ms_row").getField(c).alias(c) for c in names]
     )
-
-
-def materialize(df):
-    """Compute ``df`` now and return a DataFrame whose plan no longer repeats its lineage.
-
-    A reliable checkpoint is used when the session names a checkpoint folder
-    (survives lost executors); otherwise the result is cached, which still lets
-    the optimizer substitute the cached data for the whole subtree.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    cached = df.cache()
-    cached.count()
-    return cached

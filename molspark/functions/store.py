@@ -16,6 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """`path` as Hadoop knows it, and the file system that it is in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df`, computed once, written as Parquet to the shared folder and read from there.
 

@@ -74,12 +74,7 @@ def dense_index(df: DataFrame, order: list, name: str) -> DataFrame:
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__pid", F.spark_partition_id())
-    ckdir = spark.sparkContext.getCheckpointDir()
-    if ckdir:
-        ranged = ranged.checkpoint()
-    else:
-        ranged = ranged.cache()
+    ranged = stored(ranged.withColumn("__pid", F.spark_partition_id()))
     sizes = {r["__pid"]: r["c"] for r in ranged.groupBy("__pid").agg(F.count("*").alias("c")).collect()}
     offsets, total = {}, 0
     for pid in sorted(sizes):

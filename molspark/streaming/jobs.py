@@ -6,8 +6,9 @@ restart neither loses nor duplicates:
 
 * append-only results go to a Parquet file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* running aggregates are written in complete mode through ``foreachBatch`` as a
-  whole-table overwrite, which is idempotent when a batch is replayed.
+* of running aggregates each micro-batch hands on only the keys that it changed,
+  which are merged into a keyed table with the number of the batch beside them.
+  A replayed batch changes nothing, and ``read_keyed`` gives the current result.
 
 No watermark is set where the result must include rows however late they
 arrive; the state then grows with the number of distinct keys (days, features,
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from molspark.functions.store import stored
 from molspark.operators.descriptors import SPARSE, with_descriptors
 from molspark.operators.graph import with_molecule, with_reason
 from molspark.plans.descriptor_tables import DFS8
 from molspark.plans.featurize import append_descriptors
+from molspark.sources.keyed import merge_keyed
 
 COMPOUNDS_SCHEMA = T.StructType([
     T.StructField("mol_id", T.LongType()),
@@ -70,9 +73,9 @@ def _run(writer, checkpoint: str, until_done: bool = True):
     return query
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _merge_each_batch(path: str, *key: str):
+    def write(batch: DataFrame, number: int) -> None:
+        merge_keyed(stored(batch.withColumn("batch_number", F.lit(number).cast("long"))), path, list(key), ["batch_number"])
     return write
 
 
@@ -110,7 +113,7 @@ def delivery_windows(spark: SparkSession, source: str, sink: str, checkpoint: st
         F.sum((F.col("loaded_at") > F.col("registered_at") + F.expr("INTERVAL 30 DAYS")).cast("long")).alias("arrived_late"),
         F.max(delay).alias("max_delay_days"),
     )
-    writer = daily.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink))
+    writer = daily.writeStream.outputMode("update").foreachBatch(_merge_each_batch(sink, "day"))
     return _run(writer, checkpoint)
 
 
@@ -122,7 +125,7 @@ def stream_vocabulary(spark: SparkSession, source: str, sink: str, checkpoint: s
     vocab = keys.groupBy("feature").agg(
         F.min(F.struct("loaded_at", "mol_id")).alias("first"), F.count("*").alias("rows")
     ).select("feature", F.col("first.loaded_at").alias("first_seen"), F.col("first.mol_id").alias("first_mol_id"), "rows")
-    writer = vocab.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink))
+    writer = vocab.writeStream.outputMode("update").foreachBatch(_merge_each_batch(sink, "feature"))
     return _run(writer, checkpoint)
 
 
@@ -136,5 +139,5 @@ def stream_activity_labels(spark: SparkSession, source: str, sink: str, checkpoi
     )
     label = F.when(2 * F.col("actives") > F.col("measurements"), 1).when(2 * F.col("actives") < F.col("measurements"), 0)
     out = agg.withColumn("label", label.cast("int"))
-    writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink))
+    writer = out.writeStream.outputMode("update").foreachBatch(_merge_each_batch(sink, "mol_id", "target_id"))
     return _run(writer, checkpoint)

@@ -8,15 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from molspark.functions.store import shared_folder
+from molspark.sources.keyed import read_keyed
 from molspark.streaming import jobs
 
 
-def _followed(job: Callable, spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _followed(job: Callable, spark: SparkSession, folder: str, name: str, keyed: bool = False) -> DataFrame:
     """What `job` makes of the table; result and progress are in a new folder on shared storage."""
     work = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
     # A stream reads a path as a folder, but a pattern may also lead to a table that is a single file.
     job(spark, f"{folder.rstrip('/')}/{name}[.]parquet", f"{work}/result", f"{work}/progress")
-    return spark.read.parquet(f"{work}/result")
+    return read_keyed(spark, f"{work}/result").drop("batch_number") if keyed else spark.read.parquet(f"{work}/result")
 
 
 def featurize_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,14 +32,14 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations of each day, late ones included."""
-    return _followed(jobs.delivery_windows, spark, folder, "compounds")
+    return _followed(jobs.delivery_windows, spark, folder, "compounds", keyed=True)
 
 
 def stream_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Each chemical path, and the molecule that it arrived with first."""
-    return _followed(jobs.stream_vocabulary, spark, folder, "compounds")
+    return _followed(jobs.stream_vocabulary, spark, folder, "compounds", keyed=True)
 
 
 def stream_activity_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The majority label of each compound and target."""
-    return _followed(jobs.stream_activity_labels, spark, folder, "activities")
+    return _followed(jobs.stream_activity_labels, spark, folder, "activities", keyed=True)

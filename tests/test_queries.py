@@ -1,5 +1,6 @@
 """Registry queries against reference SQL in DuckDB, and the batch job's contract."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -13,6 +14,7 @@ from molspark.plans import activities, featurize, molecules, registry, vocabular
 from molspark.plans.featurize import append_descriptors, featurize as run_job, featurize_restart, merge_deliveries
 from molspark.plans.molecules import repartition_molecules
 from molspark.sources.io import check_paths
+from molspark.sources.keyed import merge_keyed, read_keyed
 
 TABLES = ("compounds", "activities", "targets")
 
@@ -124,7 +126,7 @@ def test_restart_replaces_partial_output(spark, scratch):
     assert featurize_restart(spark, src, out, num_partitions=2) == "partial"
     first = sorted(r.mol_id for r in spark.read.parquet(out).collect())
     assert first == [0, 1, 2]
-    kept = [name for name in os.listdir(scratch) if name.startswith("out.parquet.")]
+    kept = [name for name in os.listdir(scratch) if name.startswith("out.parquet.replaced-")]
     assert [row.mol_id for row in spark.read.parquet(os.path.join(scratch, *kept)).collect()] == [99]
     assert featurize_restart(spark, src, out, num_partitions=2) == "complete"
     assert sorted(r.mol_id for r in spark.read.parquet(out).collect()) == first
@@ -138,18 +140,68 @@ def test_keys_without_a_table_of_ones_own(spark, scratch):
     assert found == {0: [0, 283], 1: [0, 9, 18, 283, 284, 286, 308], 2: None}
 
 
-def test_incremental_merge_order_does_not_matter(spark):
+def test_merges_keep_the_latest_delivery_in_any_order(spark, scratch):
     eth, benz = molfile(*GOLDEN["ethanol"]), molfile(*GOLDEN["benzene"])
     schema = "mol_id bigint, batch_id bigint, loaded_at timestamp, mol_file array<string>"
-    import datetime as dt
     t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
-    b1 = spark.createDataFrame([(1, 10, t0, [eth]), (2, 10, t0, [eth])], schema)
+    b1 = spark.createDataFrame([(1, 10, t0, [eth]), (1, 10, t0, [eth]), (2, 10, t0, [eth])], schema)
     b2 = spark.createDataFrame([(1, 20, t1, [benz]), (3, 20, t1, ["junk"])], schema)
-    one = merge_deliveries(merge_deliveries(None, b1), b2)
-    other = merge_deliveries(merge_deliveries(merge_deliveries(None, b2), b1), b2)
-    key = lambda df: sorted((r.mol_id, r.batch_id, None if r.DFS8 is None else sorted(r.DFS8.items())) for r in df.collect())
-    assert key(one) == key(other)
-    assert [r for r in key(one) if r[0] == 1][0][1] == 20
+
+    def merged(name, *batches):
+        for batch in batches:
+            merge_deliveries(batch, f"{scratch}/{name}", num_partitions=2)
+        return sorted((r.mol_id, r.batch_id, r.DFS8 and sorted(r.DFS8.items())) for r in read_keyed(spark, f"{scratch}/{name}").collect())
+
+    one = merged("one", b1, b2)
+    assert [row[:2] for row in one] == [(1, 20), (2, 10), (3, 20)] and one[2][2] is None
+    assert one == merged("other", b2, b1, b1, b2) == merged("together", b1.union(b2))
+
+
+def test_incremental_table_equals_one_featurization(spark, data_dir):
+    found = featurize.featurize_incremental(spark, f"{data_dir}/sf0.001")
+    latest = registry.latest_compounds_query(spark, f"{data_dir}/sf0.001").select("mol_id", "batch_id", "mol_file")
+    whole = append_descriptors(latest, "sparse", num_partitions=4)
+    key = lambda df: sorted((r.mol_id, r.batch_id, r.ECFC4 and sorted(r.ECFC4.items()), r.DFS8 and sorted(r.DFS8.items())) for r in df.collect())
+    assert key(found) == key(whole)
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("at"), F.lit("old").alias("v"))
+    assert merge_keyed(rows, f"{scratch}/t", ["k"], ["at"], buckets=8) == 8
+    before = read_keyed(spark, f"{scratch}/t")
+    late = spark.createDataFrame([(5, 2, "new"), (6, 0, "late")], "k long, at int, v string")
+    assert merge_keyed(late, f"{scratch}/t", ["k"], ["at"]) <= 2
+    assert {r.k: r.v for r in read_keyed(spark, f"{scratch}/t").collect()} == {k: "new" if k == 5 else "old" for k in range(100)}
+    # Who read the table before still sees it as it was.
+    assert {r.v for r in before.collect()} == {"old"}
+    # Files of a merge that stopped before it was published are not part of the table.
+    late.withColumn("v", F.lit("lost")).write.parquet(f"{scratch}/t/data/stopped/__bucket=0")
+    assert read_keyed(spark, f"{scratch}/t").where("v = 'lost'").count() == 0
+    assert merge_keyed(late.limit(0), f"{scratch}/t", ["k"], ["at"]) == 0
+
+
+def test_a_restarted_job_computes_only_what_is_missing(spark, scratch, monkeypatch):
+    src, out = os.path.join(scratch, "in.parquet"), os.path.join(scratch, "out.parquet")
+    rows = spark.createDataFrame([(i, [molfile(*GOLDEN["ethanol"])]) for i in range(12)], "mol_id bigint, mol_file array<string>")
+    rows.repartition(3).write.parquet(src)
+    write, done = featurize.write_descriptors, []
+
+    def stops_at(limit):
+        def some(df, path):
+            if len(done) == limit:
+                raise InterruptedError
+            write(df, path)
+            done.append(path)
+        monkeypatch.setattr(featurize, "write_descriptors", some)
+
+    stops_at(2)
+    with pytest.raises(InterruptedError):
+        featurize_restart(spark, src, out, num_partitions=2, part_bytes=1)
+    assert not os.path.exists(out)
+    stops_at(None)
+    assert featurize_restart(spark, src, out, num_partitions=2, part_bytes=1) == "missing"
+    assert len(done) == 3
+    assert sorted(r.mol_id for r in spark.read.parquet(out).collect()) == list(range(12))
 
 
 def test_repartition_balances_rows(spark, data_dir):
