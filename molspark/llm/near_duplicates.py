@@ -40,8 +40,8 @@ BUCKETS = 1 << 20
 SAMPLES = 9
 #: Shingles that the differences in one block hold, about, and rows that it has at most, about.
 BLOCK, BLOCK_ROWS = 250_000, 1000
-#: Share by which signatures may fall short of the similarity that is asked for: over three standard deviations.
-SLACK = 0.11
+#: Share by which signatures may fall short of the similarity that is asked for: about six standard deviations at 0.85, five at 0.8.
+SLACK = 0.19
 FACTORS = (np.random.default_rng(7).integers(0, 2**31, ORDERS * STEP, dtype=np.uint32) * 2 + 1)[:, None]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
