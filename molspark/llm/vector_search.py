@@ -24,6 +24,8 @@ from molspark.functions.store import stored
 
 BRANCHES = 16
 BLOCK = 2048
+#: Rows of queries and leaves that are held at once.
+VISITS = 8192
 #: Vectors of the table that a leaf should hold, while the sample is large enough to tell such leaves apart.
 LEAF = 256
 
@@ -117,6 +119,33 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return some[np.lexsort((ids[some], -scores[some]))][:k]
 
 
+def leaves_to_visit(batches: Iterator[pa.RecordBatch], tree: ClusterTree, sizes: dict[int, int], widest: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query once for every block of vectors that it is compared with.
+
+    A query visits `widest` leaves, and more until they hold over `k` vectors. Rows go out as soon as there are VISITS of them,
+    since all visits of a batch may be many thousand times its size.
+    """
+
+    def moved(batch: pa.RecordBatch, found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        at, leaves, blocks = np.array(found, np.int64).reshape(-1, 3).T
+        return batch.select(["id", "vector"]).take(pa.array(at)).append_column("leaf", pa.array(leaves)).append_column("block", pa.array(blocks))
+
+    for batch in batches:
+        found = []
+        for row, query in enumerate(matrix(batch)):
+            held = visited = 0
+            for leaf in tree.visits(query):
+                if visited >= widest and held > k:
+                    break
+                visited += 1
+                held += sizes.get(leaf, 0)
+                found += [(row, leaf, block) for block in range(-(-sizes.get(leaf, 0) // BLOCK))]
+                if len(found) >= VISITS:
+                    yield moved(batch, found)
+                    found = []
+        yield moved(batch, found)
+
+
 def usable(df: DataFrame, id: str, vector: str) -> DataFrame:
     """(id, vector) of the vectors that can take part, once each: finite, not zero, and with an id."""
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -184,19 +213,7 @@ def nearest_vectors(
     widest = calibrated(indexed, tree, tried, k, recall) if tried else 1
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row, query in enumerate(matrix(batch)):
-                held = visited = 0
-                for leaf in grown.value.visits(query):
-                    if visited >= widest and held > k:
-                        break
-                    visited += 1
-                    held += sizes.get(leaf, 0)
-                    found += [(row, leaf, block) for block in range(-(-sizes.get(leaf, 0) // BLOCK))]
-            at, leaves, blocks = np.array(found, np.int64).reshape(-1, 3).T
-            moved = batch.select(["id", "vector"]).take(pa.array(at))
-            yield moved.append_column("leaf", pa.array(leaves)).append_column("block", pa.array(blocks))
+        return leaves_to_visit(batches, grown.value, sizes, widest, k)
 
     visits = stored(asked.mapInArrow(visit, "id long, vector array<double>, leaf long, block long"))
     crowds = {row.leaf: -(-row.queries // BLOCK) for row in visits.where("block = 0").groupBy("leaf").agg(F.count("*").alias("queries")).collect()}
