@@ -1,10 +1,12 @@
 """Vocabulary and overlap queries against plain Python over the same descriptors."""
 
+import hashlib
 import math
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from molspark.operators.descriptors import with_descriptors
 from molspark.plans import models, vocabulary
@@ -53,3 +55,14 @@ def test_signatures_find_similar_molecules(spark, folder):
     near = [pair for pair, similarity in true.items() if similarity >= 0.8]
     assert near and sum(pair in got for pair in near) >= 0.9 * len(near)
     assert all(value >= 0.7 and value == pytest.approx(true[pair]) for pair, value in got.items())
+
+
+def test_bins_add_up_the_counts_of_their_keys(spark):
+    counts = {f"C-{i}": float(i + 1) for i in range(40)}
+    expected = {}
+    for key, count in counts.items():
+        place = int(hashlib.md5(key.encode()).hexdigest()[:16], 16) % 8
+        expected[place] = expected.get(place, 0) + count
+    df = spark.createDataFrame([(counts,), ({},)], "counts map<string,double>")
+    full, empty = (row[0] for row in df.select(F.expr(vocabulary.fold_expr("counts", 8))).collect())
+    assert [(x.bin, x.value) for x in full] == sorted(expected.items()) and empty == []
