@@ -152,11 +152,12 @@ def test_column_names_may_have_dots(spark):
     assert out.columns == ["my.id", "mol_file", "PATHS.1"] and out.first()[2] == {"C": 1.0}
 
 
-def test_expressions_alone_give_the_same_columns(spark, data_dir):
+def test_expressions_alone_give_the_same_columns(spark):
     descriptors = [*SPARSE, *SEMISPARSE, Descriptor("PATHS", "DFS", "DAYLIGHT_INVARIANT_RING", 3, "strings"), Descriptor("ATOMS", "DFS", depth=0)]
-    mols = with_molecule(spark.read.parquet(f"{data_dir}/sf0.001/compounds.parquet").select("mol_id", "mol_file"))
+    texts = [[molfile(*args)] for args in GOLDEN.values()] + [None, ["unreadable"]]
+    mols = with_molecule(spark.createDataFrame(list(enumerate(texts)), "mol_id int, mol_file array<string>"))
     both = []
     for alone in (False, True):
         out = with_descriptors(mols, descriptors, keys=KEYS, expressions_only=alone)
         both.append(sorted(map(repr, out.select("mol_id", *(d.name for d in descriptors)).collect())))
-    assert len(both[0]) > 100 and both[0] == both[1]
+    assert len(both[0]) == len(texts) and both[0] == both[1]
