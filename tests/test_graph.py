@@ -4,7 +4,7 @@ import pytest
 from molfiles import GOLDEN, chain, molfile
 from pyspark.sql import functions as F
 
-from molspark.operators.graph import with_molecule
+from molspark.operators.graph import with_molecule, with_reason
 
 ETHANOL = molfile(*GOLDEN["ethanol"])
 
@@ -112,3 +112,24 @@ def test_bond_ends_are_ordered(spark, name):
     rows = mols(spark, [[molfile(*GOLDEN[name])]])
     for b in rows[0].mol.bonds:
         assert b.a1 < b.a2
+
+
+def test_expressions_alone_read_the_same(spark):
+    sulfone = (["C", "S", "O", "O", "C"], [(1, 2, 1), (2, 3, 2), (2, 4, 2), (2, 5, 1)])
+    naphthalene = (["C"] * 10, [(1, 2, 2), (2, 3, 1), (3, 4, 2), (4, 5, 1), (5, 6, 2), (6, 7, 1), (7, 8, 2), (8, 9, 1), (9, 10, 2), (10, 1, 1), (5, 10, 1)])
+    ethanol = GOLDEN["ethanol"]
+    texts = [molfile(*args) for args in (*GOLDEN.values(), sulfone, naphthalene, (["H", "H"], [(1, 2, 1)]), (["C", "H", "H"], [(2, 1, 1)]))]
+    texts += [molfile(*ethanol, chg_lines=[[(1, 1), (9, 1)], [(1, -1)]], isotopes=[(3, 18)]), molfile(*ethanol, crlf=True), molfile(*ethanol, title="\u00e9thanol")]
+    # Made-up damage to a sound molfile.
+    texts += [ETHANOL.replace(*change) for change in (("  3  2", " +3  2"), ("  3  2", "  3 -2"), ("  3  2", "  3  9"), (" O ", " \u00e9 "), (" C ", "   "), ("  1  2  1", "  1  2  x"), ("V2000", "V200"))]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([None, [], [None], ["", ETHANOL], [" \n\t\r\n"], *([t] for t in texts)])], "id int, mol_file array<string>")
+    for aromatize in (True, False):
+        read, same = (sorted(map(repr, with_molecule(df, aromatize=aromatize, expressions_only=alone).collect())) for alone in (False, True))
+        assert len(read) == len(texts) + 5 and read == same
+    assert {r.id: r.mol_reason for r in with_reason(df).collect()} == {r.id: r.mol_reason for r in with_molecule(df).collect()}
+
+
+def test_molecules_are_read_in_batches(spark):
+    df = spark.createDataFrame([(1, [ETHANOL])], "id int, mol_file array<string>")
+    plans = [with_molecule(df, expressions_only=alone)._jdf.queryExecution().executedPlan().toString() for alone in (False, True)]
+    assert ["ArrowEvalPython" in plan for plan in plans] == [True, False]
