@@ -29,6 +29,9 @@ from molspark.plans.descriptor_tables import DFS8
 from molspark.plans.featurize import append_descriptors
 from molspark.sources.keyed import merge_keyed
 
+#: Size of the files that a micro-batch takes together.
+BATCH_BYTES = 1 << 30
+
 COMPOUNDS_SCHEMA = T.StructType([
     T.StructField("mol_id", T.LongType()),
     T.StructField("mol_file", T.ArrayType(T.StringType())),
@@ -59,10 +62,14 @@ ACTIVITIES_SCHEMA = T.StructType([
 ])
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``source`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of ``source`` as a stream, oldest file first.
+
+    A micro-batch takes ``files_per_batch`` files or, without that, about ``BATCH_BYTES``: each one merges into the whole result,
+    so many small ones would take as long as their number.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).option("latestFirst", "false").parquet(source)
 
 
 def _run(writer, checkpoint: str, until_done: bool = True):
@@ -80,7 +87,7 @@ def _merge_each_batch(path: str, *key: str):
 
 
 def featurize_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     files_per_batch: int = 1, num_partitions: int | None = None):
+                     files_per_batch: int | None = None, num_partitions: int | None = None):
     """Append one descriptor row (ids, arrival time, ECFC4, DFS8, ECFC6) per arriving row."""
     rows = read_stream(spark, source, COMPOUNDS_SCHEMA, files_per_batch)
     out = append_descriptors(rows.select("mol_id", "batch_id", "loaded_at", "mol_file"), SPARSE,
@@ -89,7 +96,7 @@ def featurize_stream(spark: SparkSession, source: str, sink: str, checkpoint: st
     return _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
-def stream_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1):
+def stream_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None):
     """Emit each distinct compounds row once, the first time it arrives.
 
     The state keeps only the row's ids and a 64-bit hash of all its columns.
@@ -100,7 +107,7 @@ def stream_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, f
     return _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
-def delivery_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1):
+def delivery_windows(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None):
     """Daily registration counts by UTC day of registered_at, updated by late rows."""
     rows = read_stream(spark, source, COMPOUNDS_SCHEMA, files_per_batch).where(F.col("registered_at").isNotNull())
     distinct = rows.dropDuplicates(["mol_id", "batch_id"])
@@ -117,7 +124,7 @@ def delivery_windows(spark: SparkSession, source: str, sink: str, checkpoint: st
     return _run(writer, checkpoint)
 
 
-def stream_vocabulary(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1):
+def stream_vocabulary(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None):
     """DFS8 keys of readable arriving rows: first arrival, first mol_id then, and row count."""
     rows = read_stream(spark, source, COMPOUNDS_SCHEMA, files_per_batch)
     mols = with_descriptors(with_molecule(rows.select("mol_id", "loaded_at", "mol_file"), reason_col=None), [DFS8])
@@ -129,7 +136,7 @@ def stream_vocabulary(spark: SparkSession, source: str, sink: str, checkpoint: s
     return _run(writer, checkpoint)
 
 
-def stream_activity_labels(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1):
+def stream_activity_labels(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None):
     """Majority activity label per compound and target; a repeated activity_id counts once."""
     rows = read_stream(spark, source, ACTIVITIES_SCHEMA, files_per_batch)
     distinct = rows.dropDuplicates(["activity_id"]).where(F.col("is_active").isNotNull())
