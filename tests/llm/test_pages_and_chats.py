@@ -48,6 +48,27 @@ def test_pages_without_article_lose_shared_lines(spark):
     assert {r.page_id: r.text for r in out} == {**{i: f"Title {i}\n\nText {i}" for i in range(4)}, 10: "Our site", 11: "", 12: ""}
 
 
+def test_pages_of_one_script_and_of_one_address_lose_shared_lines(spark):
+    page = "<div>Our site</div><div>Text {}</div><div>All rights</div>"
+    rows = [(i, f"http://h.com/index.php?id={i // 3}", page.format(i)) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for ranges in (1, 7, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            assert sorted((r.page_id, r.text) for r in main_text(pages).collect()) == [(i, f"Text {i}") for i in range(60)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_articles_that_neighbours_repeat_are_left_out(spark):
+    page = "<article><p>Opening<p>Text {}</article><article><p>Read this too<p>Opening</article>"
+    rows = [(i, f"http://h.com/{i}", page.format(i)) for i in range(5)] + [(5, "http://i.com/", page.format(5))]
+    out = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [out[i] for i in (1, 2, 3)] == [f"Opening\n\nText {i}" for i in (1, 2, 3)]
+    assert out[5] == "Opening\n\nText 5\n\nRead this too\n\nOpening"
+
+
 def test_common_lines():
     assert common_lines(list("abcbd"), list("xbcyd")) in ({1, 2, 4},)
     assert common_lines([], ["a"]) == set() == common_lines(["a"], [])
