@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,16 @@ def test_frequent_pairs(spark, folder, paths):
     assert got.keys() == want.keys() and all(got[pair] == pytest.approx(want[pair]) for pair in want)
 
 
+def test_pairs_are_counted_in_matrices_of_any_height(monkeypatch):
+    lists = [["a", "x", "b"], ["b"], [], ["c", "b", "a"], ["c"], ["a", "b"]]
+    batches = [pa.RecordBatch.from_arrays([pa.array(lists[at : at + 4], pa.list_(pa.string()))], ["keys"]) for at in (0, 4)]
+    for cells in (1, 6, 1000):
+        monkeypatch.setattr(vocabulary, "CELLS", cells)
+        found = [row for batch in vocabulary.pair_supports(["a", "b", "c"])(iter(batches)) for row in batch.to_pylist()]
+        assert [tuple(row.values()) for row in found] == [(0, 1, 3), (0, 2, 1), (1, 2, 1)]
+    assert list(vocabulary.pair_supports([])(iter(batches))) == []
+
+
 def test_a_sample_has_the_descriptors_of_its_molecules(spark, folder, paths):
     drawn = {row.mol_id: row.DFS8 for row in vocabulary.sample_molecules(spark, folder, 0.5).collect()}
     assert 0.3 * len(paths) < len(drawn) < 0.7 * len(paths) and all(paths[id] == own for id, own in drawn.items())
