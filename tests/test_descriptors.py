@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from molspark.operators.descriptors import SEMISPARSE, SPARSE, Descriptor, canonical_key, reverse_path_token, with_descriptors
 from molspark.operators.graph import with_molecule
+from molspark.plans import descriptor_tables
 from molspark.plans.featurize import append_descriptors
 
 KEYS = [(0, "element", "H", 4), (1, "element", "C", 2), (2, "ring_size", "6", 1), (3, "bond_pair", "H-O", 1),
@@ -161,3 +162,9 @@ def test_expressions_alone_give_the_same_columns(spark):
         out = with_descriptors(mols, descriptors, keys=KEYS, expressions_only=alone)
         both.append(sorted(map(repr, out.select("mol_id", *(d.name for d in descriptors)).collect())))
     assert len(both[0]) == len(texts) and both[0] == both[1]
+
+
+def test_paths_between_elements_need_no_neighbour_lists(spark):
+    df = with_molecule(spark.createDataFrame([(1, None)], "id int, mol_file array<string>"))
+    plans = [with_descriptors(df, [d])._jdf.queryExecution().executedPlan().toString() for d in (descriptor_tables.DFS8, descriptor_tables.ECFC4)]
+    assert ["view(" in plan for plan in plans] == [False, True]
