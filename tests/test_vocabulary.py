@@ -53,6 +53,15 @@ def test_pairs_are_counted_in_matrices_of_any_height(monkeypatch):
     assert list(vocabulary.pair_supports([])(iter(batches))) == []
 
 
+def test_estimates_of_vocabularies(spark, folder, paths):
+    estimates = vocabulary.approx_distinct_features(spark, folder)
+    # Spark shortens lists of more than 25 columns in this text.
+    assert "more fields" not in estimates._jdf.queryExecution().executedPlan().toString()
+    found = {row.descriptor: row.distinct_estimate for row in estimates.collect()}
+    assert found.keys() == {"ECFC4", "DFS8", "ECFC6", "CATS2D"}
+    assert found["DFS8"] == pytest.approx(len({feature for own in paths.values() for feature in own}), rel=0.02)
+
+
 def test_a_sample_has_the_descriptors_of_its_molecules(spark, folder, paths):
     drawn = {row.mol_id: row.DFS8 for row in vocabulary.sample_molecules(spark, folder, 0.5).collect()}
     assert 0.3 * len(paths) < len(drawn) < 0.7 * len(paths) and all(paths[id] == own for id, own in drawn.items())
