@@ -168,3 +168,13 @@ def test_paths_between_elements_need_no_neighbour_lists(spark):
     df = with_molecule(spark.createDataFrame([(1, None)], "id int, mol_file array<string>"))
     plans = [with_descriptors(df, [d])._jdf.queryExecution().executedPlan().toString() for d in (descriptor_tables.DFS8, descriptor_tables.ECFC4)]
     assert ["view(" in plan for plan in plans] == [False, True]
+
+
+def test_key_bits_are_counted_in_one_pass(spark, data_dir, monkeypatch):
+    folder, read = f"{data_dir}/sf0.001", spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda id: read.add(1) is None, "boolean").asNondeterministic()
+    molecules = descriptor_tables.current_molecules(spark, folder)
+    monkeypatch.setattr(descriptor_tables, "current_molecules", lambda *_: molecules.where(seen("mol_id")))
+    rows = descriptor_tables.pubchem_bit_frequency(spark, folder).collect()
+    n = molecules.count()
+    assert read.value == n and rows and all(row.share == row.molecules / n for row in rows)
