@@ -170,6 +170,14 @@ def test_paths_between_elements_need_no_neighbour_lists(spark):
     assert ["view(" in plan for plan in plans] == [False, True]
 
 
+def test_types_of_atoms_are_found_with_their_pairs(spark):
+    df = with_molecule(spark.createDataFrame([(name, [molfile(*GOLDEN[name])]) for name in ("acetic_acid", "glycine_zwitterion", "butyramide")], "id string, mol_file array<string>"))
+    quick, plain = (with_descriptors(df, SEMISPARSE[1:], expressions_only=only) for only in (False, True))
+    assert "view(" not in quick._jdf.queryExecution().executedPlan().toString()
+    want = {row.id: row.CATS2D for row in plain.collect()}
+    assert {row.id: row.CATS2D for row in quick.collect()} == want and want["acetic_acid"]["DN-1"] == 1
+
+
 def test_key_bits_are_counted_in_one_pass(spark, data_dir, monkeypatch):
     folder, read = f"{data_dir}/sf0.001", spark.sparkContext.accumulator(0)
     seen = F.udf(lambda id: read.add(1) is None, "boolean").asNondeterministic()
