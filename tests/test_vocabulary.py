@@ -86,3 +86,9 @@ def test_bins_add_up_the_counts_of_their_keys(spark):
     df = spark.createDataFrame([(counts,), ({},)], "counts map<string,double>")
     full, empty = (row[0] for row in df.select(F.expr(vocabulary.fold_expr("counts", 8))).collect())
     assert [(x.bin, x.value) for x in full] == sorted(expected.items()) and empty == []
+
+
+def test_statistics_count_molecules_without_a_second_pass(spark, folder, paths):
+    found = {row.feature: row for row in vocabulary.feature_statistics(spark, folder).collect()}
+    assert None not in found and set(found) == {key for own in paths.values() for key in own}
+    assert found["C"].mean_all == pytest.approx(sum(own.get("C", 0) for own in paths.values()) / len(paths))
