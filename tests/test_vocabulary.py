@@ -88,6 +88,12 @@ def test_bins_add_up_the_counts_of_their_keys(spark):
     assert [(x.bin, x.value) for x in full] == sorted(expected.items()) and empty == []
 
 
+def test_folded_vectors_hold_the_same_bins(spark):
+    df = spark.createDataFrame([({f"C-{i}": float(i + 1) for i in range(40)},), ({},), ({"N": 2.0},)], "counts map<string,double>").coalesce(1)
+    for bins, vector in df.select(F.expr(vocabulary.fold_expr("counts", 8)), vocabulary.folded_vectors_of(8)("counts")).collect():
+        assert vector.size == 8 and dict(zip(vector.indices.tolist(), vector.values.tolist())) == {x.bin: x.value for x in bins}
+
+
 def test_statistics_count_molecules_without_a_second_pass(spark, folder, paths):
     found = {row.feature: row for row in vocabulary.feature_statistics(spark, folder).collect()}
     assert None not in found and set(found) == {key for own in paths.values() for key in own}
